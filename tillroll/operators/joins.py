@@ -1,0 +1,35 @@
+"""Star joins with a proven size bound for broadcasts.
+
+A dimension is broadcast only when an upper bound on its rows is known and small: the row count
+of the raw source it came from (cleaning never adds rows), read from Parquet metadata. Otherwise
+the join is left to the planner and adaptive execution, which falls back to a shuffle join and
+splits skewed keys at run time.
+"""
+
+from __future__ import annotations
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+BROADCAST_ROW_LIMIT = 200_000
+
+
+def bounded_broadcast(dim: DataFrame, row_bound: int | None,
+                      limit: int = BROADCAST_ROW_LIMIT) -> DataFrame:
+    """``dim`` with a broadcast hint when ``row_bound`` proves it small, else unchanged."""
+    if row_bound is not None and row_bound <= limit:
+        return F.broadcast(dim)
+    return dim
+
+
+def anti_join_keys(left: DataFrame, right: DataFrame, key: str,
+                   null_matches_nothing: bool = True) -> DataFrame:
+    """Distinct ``key`` values of ``left`` that equal no ``key`` of ``right`` (exact text).
+
+    A NULL key is kept once when ``null_matches_nothing`` (as in ``NOT EXISTS``).
+    """
+    keys = left.select(key).distinct()
+    missing = keys.join(right.select(key).distinct(), key, "left_anti")
+    if not null_matches_nothing:
+        missing = missing.where(F.col(key).isNotNull())
+    return missing
