@@ -85,3 +85,19 @@ def format_gap(us: Column) -> Column:
     return F.format_string(
         '"Hours": %d, "minutes" :%d, "seconds" :%d, "milliseconds" :%d',
         hours, minutes, seconds, millis)
+
+
+def ntz_as_instant(ts: Column) -> Column:
+    """A zone-free timestamp as the instant with the same wall clock in UTC.
+
+    Event-time watermarks need instants; mapping through UTC keeps hour windows aligned to the
+    wall clock whatever the session time zone.
+    """
+    epoch = F.lit("1970-01-01 00:00:00").cast("timestamp_ntz")
+    return F.timestamp_micros(F.timestamp_diff("MICROSECOND", epoch, ts))
+
+
+def instant_as_ntz(ts: Column) -> Column:
+    """Inverse of ``ntz_as_instant``."""
+    epoch = F.lit("1970-01-01 00:00:00").cast("timestamp_ntz")
+    return F.timestamp_add("MICROSECOND", F.unix_micros(ts), epoch)

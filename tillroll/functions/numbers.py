@@ -63,7 +63,7 @@ def availability_flag(c: Column, token: str = STILL_AVAILABLE) -> Column:
 
 def line_revenue(quantity: Column, price: Column) -> Column:
     """Exact revenue of one sale line; NULL when either side is NULL."""
-    return quantity.cast(MONEY_TOTAL) * price
+    return (quantity.cast("decimal(10,0)") * price).cast(MONEY_TOTAL)
 
 
 def money_total(c: Column) -> Column:

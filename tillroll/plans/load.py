@@ -52,10 +52,12 @@ def without_flags(df: DataFrame, schema) -> DataFrame:
 
 # -- orders ---------------------------------------------------------------------------------
 
-def orders_with_flags(order_rows: DataFrame) -> DataFrame:
-    """Every sale row stays; leftover columns go; keys become canonical; quantity smallint."""
+def orders_with_flags(order_rows: DataFrame, keep: tuple = ()) -> DataFrame:
+    """Every sale row stays; leftover columns go (but ``keep``); keys become canonical;
+    quantity becomes smallint."""
     r = order_rows
     return r.select(
+        *keep,
         *_converted("date_uuid", F.col("date_uuid"), canonical_uuid(F.col("date_uuid"))),
         *_converted("user_uuid", F.col("user_uuid"), canonical_uuid(F.col("user_uuid"))),
         *_bounded("card_number", F.col("card_number"), ORDERS_TEXT_BOUNDS),
@@ -72,23 +74,32 @@ def load_orders(order_rows: DataFrame) -> DataFrame:
 
 # -- users ----------------------------------------------------------------------------------
 
-def users_with_flags(user_rows: DataFrame) -> DataFrame:
-    """Users in the three trading countries with a 36-character uuid, cleaned, complete, unique."""
-    country = replace_text(F.col("country_code"), "GGB", "GB")
-    kept = user_rows.where(country.isin(list(ALLOWED_COUNTRIES))
-                           & (F.length("user_uuid") == 36))
-    out = kept.select(
+def user_columns() -> list[Column]:
+    """Typed user columns (and conversion flags) computed from one raw user row."""
+    return [
         *_converted("user_uuid", F.col("user_uuid"), canonical_uuid(F.col("user_uuid"))),
         *_bounded("first_name", F.col("first_name"), USERS_TEXT_BOUNDS),
         *_bounded("last_name", F.col("last_name"), USERS_TEXT_BOUNDS),
         parse_mixed_date(F.col("date_of_birth")).alias("date_of_birth"),
-        "company", "email_address",
+        F.col("company"), F.col("email_address"),
         flatten_lines(F.col("address")).alias("address"),
-        "country",
+        F.col("country"),
         replace_text(F.col("country_code"), "GGB", "GB").alias("country_code"),
         normalize_phone(F.col("phone_number")).alias("phone_number"),
         parse_mixed_date(F.col("join_date")).alias("join_date"),
-    )
+    ]
+
+
+def user_row_kept(country_code: Column, user_uuid: Column) -> Column:
+    """Users are kept in the three trading countries (GGB read as GB) with a 36-char uuid."""
+    country = replace_text(country_code, "GGB", "GB")
+    return country.isin(list(ALLOWED_COUNTRIES)) & (F.length(user_uuid) == 36)
+
+
+def users_with_flags(user_rows: DataFrame) -> DataFrame:
+    """Users in the three trading countries with a 36-character uuid, cleaned, complete, unique."""
+    kept = user_rows.where(user_row_kept(F.col("country_code"), F.col("user_uuid")))
+    out = kept.select(*user_columns())
     cols = output_columns(USERS)
     return out.dropna(how="any", subset=cols).dropDuplicates(cols)
 
