@@ -54,17 +54,46 @@ def seconds_of_day(time_text: Column) -> Column:
 def sale_timestamp(year: Column, month: Column, day: Column, time_text: Column) -> Column:
     """Zone-free timestamp of a sale from its year, month, day and time-of-day texts.
 
-    Built from a date and a second count, so no session time zone or daylight-saving gap can
-    shift or drop a time. NULL when the parts form no real date or time.
+    Built from calendar fields with ``make_timestamp_ntz``, so no session time zone or
+    daylight-saving gap can shift or drop a time. NULL when the parts form no real date or time.
     """
     d = calendar_date(year, month, day)
     secs = seconds_of_day(time_text)
-    return F.timestamp_add("SECOND", secs, d.cast("timestamp_ntz"))
+    return F.when(d.isNotNull() & secs.isNotNull(), F.make_timestamp_ntz(
+        F.year(d), F.month(d), F.dayofmonth(d), (secs / 3600).cast("int"),
+        ((secs % 3600) / 60).cast("int"), (secs % 60).cast("decimal(8,6)")))
+
+
+MICROS_PER_DAY = 86_400_000_000
+
+
+def ntz_micros(ts: Column) -> Column:
+    """Microseconds since 1970-01-01 00:00 of a zone-free timestamp, from its calendar fields.
+
+    Spark's own timestamp arithmetic on zone-free values passes through the session time zone;
+    counting days and clock fields keeps the result the same in every zone.
+    """
+    seconds = F.date_part(F.lit("SECOND"), ts)
+    return (F.unix_date(ts.cast("date")).cast("bigint") * F.lit(MICROS_PER_DAY)
+            + F.hour(ts).cast("bigint") * F.lit(3_600_000_000)
+            + F.minute(ts).cast("bigint") * F.lit(60_000_000)
+            + (seconds * 1_000_000).cast("bigint"))
+
+
+def ntz_from_micros(us: Column) -> Column:
+    """Zone-free timestamp ``us`` microseconds after 1970-01-01 00:00 (inverse of ntz_micros)."""
+    day = F.floor(us / F.lit(MICROS_PER_DAY))
+    rest = us - day * F.lit(MICROS_PER_DAY)
+    d = F.date_from_unix_date(day.cast("int"))
+    return F.make_timestamp_ntz(
+        F.year(d), F.month(d), F.dayofmonth(d), F.floor(rest / 3_600_000_000).cast("int"),
+        (F.floor(rest / 60_000_000) % 60).cast("int"),
+        ((rest % 60_000_000) / F.lit(1_000_000)).cast("decimal(8,6)"))
 
 
 def micros_between(later: Column, earlier: Column) -> Column:
-    """Microseconds from ``earlier`` to ``later`` as bigint."""
-    return F.timestamp_diff("MICROSECOND", earlier, later)
+    """Microseconds from ``earlier`` to ``later`` (zone-free timestamps) as bigint."""
+    return ntz_micros(later) - ntz_micros(earlier)
 
 
 def micros_to_interval(us: Column) -> Column:
@@ -93,11 +122,9 @@ def ntz_as_instant(ts: Column) -> Column:
     Event-time watermarks need instants; mapping through UTC keeps hour windows aligned to the
     wall clock whatever the session time zone.
     """
-    epoch = F.lit("1970-01-01 00:00:00").cast("timestamp_ntz")
-    return F.timestamp_micros(F.timestamp_diff("MICROSECOND", epoch, ts))
+    return F.timestamp_micros(ntz_micros(ts))
 
 
 def instant_as_ntz(ts: Column) -> Column:
-    """Inverse of ``ntz_as_instant``."""
-    epoch = F.lit("1970-01-01 00:00:00").cast("timestamp_ntz")
-    return F.timestamp_add("MICROSECOND", F.unix_micros(ts), epoch)
+    """Inverse of ``ntz_as_instant``: the UTC wall clock of an instant."""
+    return ntz_from_micros(F.unix_micros(ts))
