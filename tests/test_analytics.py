@@ -123,3 +123,14 @@ def test_sampled_revenue_is_unbiased(spark, data_root):
     for country, revenue in exact.items():
         mean = sum(run.get(country, 0.0) for run in runs) / len(runs)
         assert abs(mean - revenue) <= 0.1 * revenue
+
+
+def test_store_concentration_shares(spark, sf001):
+    t = Retail(spark, sf001)
+    got = reports.store_sales_concentration(spark, t).toPandas()
+    assert abs(float(got["sales_share_pct"].astype(float).sum()) - 100) < 0.5
+    ordered = got.sort_values("running_revenue_share_pct")
+    assert float(ordered["running_revenue_share_pct"].astype(float).iloc[-1]) == 100.0
+    unanswered = reports.unanswered_store_calls(spark, t).collect()
+    calls = t.raw("store_responses").groupBy("store_number").count().collect()
+    assert {r.store_number for r in unanswered} <= {r.store_number for r in calls}

@@ -42,3 +42,13 @@ def test_previous_value_matches_lag(spark, rows):
     norm = (lambda p: Counter(tuple(None if pd.isna(v) else v for v in r)
                               for r in p[cols].itertuples(index=False)))
     assert norm(got) == norm(want)
+
+
+def test_running_total_matches_cumsum(spark):
+    random.seed(9)
+    rows = [(i, random.choice([None, 1.5, 2.0, 7.25])) for i in random.sample(range(5000), 900)]
+    df = spark.createDataFrame(rows, "k long, v double")
+    from tillroll.operators.ordering import running_total
+    got = running_total(df, ["k"], "v", "run", rows_per_range=100).toPandas().sort_values("k")
+    want = pd.Series([v or 0.0 for _, v in sorted(rows)]).cumsum().tolist()
+    assert [round(x, 6) for x in got["run"]] == [round(x, 6) for x in want]

@@ -38,8 +38,9 @@ def calendar_date(year: Column, month: Column, day: Column) -> Column:
     """The date of year, month and day texts (padded or not); NULL unless a real date."""
     ok = (year.rlike(r"\A[0-9]{1,4}\z") & month.rlike(r"\A[0-9]{1,2}\z")
           & day.rlike(r"\A[0-9]{1,2}\z"))
-    text = F.concat_ws("-", F.lpad(year, 4, "0"), F.lpad(month, 2, "0"), F.lpad(day, 2, "0"))
-    return F.when(ok, F.try_to_date(text, "yyyy-MM-dd"))
+    midnight = F.try_make_timestamp_ntz(year.cast("int"), month.cast("int"), day.cast("int"),
+                                        F.lit(0), F.lit(0), F.lit(0))
+    return F.when(ok, midnight.cast("date"))
 
 
 def seconds_of_day(time_text: Column) -> Column:
@@ -54,14 +55,16 @@ def seconds_of_day(time_text: Column) -> Column:
 def sale_timestamp(year: Column, month: Column, day: Column, time_text: Column) -> Column:
     """Zone-free timestamp of a sale from its year, month, day and time-of-day texts.
 
-    Built from calendar fields with ``make_timestamp_ntz``, so no session time zone or
+    Built from calendar fields with ``try_make_timestamp_ntz``, so no session time zone or
     daylight-saving gap can shift or drop a time. NULL when the parts form no real date or time.
     """
-    d = calendar_date(year, month, day)
-    secs = seconds_of_day(time_text)
-    return F.when(d.isNotNull() & secs.isNotNull(), F.make_timestamp_ntz(
-        F.year(d), F.month(d), F.dayofmonth(d), (secs / 3600).cast("int"),
-        ((secs % 3600) / 60).cast("int"), (secs % 60).cast("decimal(8,6)")))
+    parts = F.split(time_text, ":")
+    ok = (year.rlike(r"\A[0-9]{1,4}\z") & month.rlike(r"\A[0-9]{1,2}\z")
+          & day.rlike(r"\A[0-9]{1,2}\z")
+          & time_text.rlike(r"\A[0-9]{1,2}:[0-9]{1,2}:[0-5]?[0-9]\z"))
+    return F.when(ok, F.try_make_timestamp_ntz(
+        year.cast("int"), month.cast("int"), day.cast("int"), parts.getItem(0).cast("int"),
+        parts.getItem(1).cast("int"), parts.getItem(2).cast("decimal(8,6)")))
 
 
 MICROS_PER_DAY = 86_400_000_000

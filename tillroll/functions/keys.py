@@ -4,19 +4,24 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 
+HEX_DIGITS = "0123456789abcdef"
+
+
 def canonical_uuid(c: Column) -> Column:
     """Lower-case 8-4-4-4-12 form of a uuid written with any case, hyphens or braces.
 
     The value, with hyphens and braces removed, must be exactly 32 hex digits; otherwise NULL.
-    Canonical keys make joins insensitive to how a source happened to spell them.
+    Canonical keys make joins insensitive to how a source happened to spell them. Checked and
+    regrouped with plain string functions, which cost far less per row than regular expressions.
     """
-    hex32 = F.lower(F.regexp_replace(c, "[-{}]", ""))
+    digits = F.lower(F.translate(c, "-{}", ""))
+    all_hex = (F.length(digits) == 32) & (F.length(F.translate(digits, HEX_DIGITS, "")) == 0)
     grouped = F.concat_ws(
         "-",
-        F.substring(hex32, 1, 8), F.substring(hex32, 9, 4), F.substring(hex32, 13, 4),
-        F.substring(hex32, 17, 4), F.substring(hex32, 21, 12),
+        F.substring(digits, 1, 8), F.substring(digits, 9, 4), F.substring(digits, 13, 4),
+        F.substring(digits, 17, 4), F.substring(digits, 21, 12),
     )
-    return F.when(hex32.rlike(r"\A[0-9a-f]{32}\z"), grouped)
+    return F.when(all_hex, grouped)
 
 
 def to_smallint(c: Column) -> Column:

@@ -100,3 +100,22 @@ def previous_value(df: DataFrame, keys: list[str], value: str, out_col: str,
             .withColumn(out_col, F.when(F.col("_first"), F.col("_carry"))
                         .otherwise(F.col("_prev")))
             .drop("_range", "_prev", "_first", "_carry"))
+
+
+def running_total(df: DataFrame, keys: list[str], value: str, out_col: str,
+                  rows_per_range: int = DEFAULT_ROWS_PER_RANGE) -> DataFrame:
+    """Add ``out_col``: the sum of ``value`` over all rows up to and including this one, in
+    ascending order of ``keys`` (which should be unique). NULL values add nothing."""
+    ranged = with_key_range(df, keys, rows_per_range)
+    w = (Window.partitionBy("_range").orderBy(*keys)
+         .rowsBetween(Window.unboundedPreceding, Window.currentRow))
+    local = ranged.withColumn("_local", F.sum(value).over(w))
+    sums = ranged.groupBy("_range").agg(F.sum(value).alias("_s"))
+    offsets = sums.select(
+        "_range",
+        F.sum("_s").over(Window.orderBy("_range").rowsBetween(Window.unboundedPreceding, -1))
+        .alias("_offset"))
+    return (local.join(F.broadcast(offsets), "_range")
+            .withColumn(out_col, F.coalesce(F.col("_local"), F.lit(0))
+                        + F.coalesce(F.col("_offset"), F.lit(0)))
+            .drop("_range", "_local", "_offset"))

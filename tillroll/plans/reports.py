@@ -633,3 +633,38 @@ def sale_gap_by_year(spark: SparkSession, source, k: int = 5) -> DataFrame:
     means = _mean_gap_by_year(timed)
     top = _top(means, [F.desc("_mean_us"), F.asc("year")], k)
     return top.select("year", format_gap(F.col("_mean_us")).alias("actual_time_taken"))
+
+
+def unanswered_store_calls(spark: SparkSession, source) -> DataFrame:
+    """Store ids called without ever getting a usable record, with their number of calls."""
+    from tillroll.sources.rest import stores_without_usable_response
+    return stores_without_usable_response(as_retail(spark, source).raw("store_responses"))
+
+
+def store_sales_concentration(spark: SparkSession, source) -> DataFrame:
+    """Each store code's share of all sales rows and revenue, with the running revenue share
+    from the largest store down (ties by store code), to show how concentrated sales are.
+
+    The running share uses range-partitioned prefix sums, so even a fact with very many store
+    codes is never ordered in one task.
+    """
+    from tillroll.operators.ordering import running_total
+    t = as_retail(spark, source)
+    per_store = rollup(partial_measures(_lines(t), ["store_code"]), ["store_code"], units=None)
+    totals = per_store.agg(F.sum("number_of_sales").alias("_all_n"),
+                           F.sum("revenue").alias("_all_rev"))
+    keyed = per_store.withColumns({
+        "_no_rev": F.col("revenue").isNull(),
+        "_neg_rev": -F.coalesce(F.col("revenue"), F.lit(0)),
+        "_code_missing": F.col("store_code").isNull(),
+    })
+    running = running_total(keyed, ["_no_rev", "_neg_rev", "_code_missing", "store_code"],
+                            "revenue", "_running")
+    out = running.crossJoin(F.broadcast(totals))
+    share = (lambda part, whole: F.when(whole != 0, F.round(
+        part.cast("decimal(38,2)") * 100 / whole.cast("decimal(38,2)"), 2)).cast("decimal(38,2)"))
+    return out.select(
+        "store_code", "number_of_sales", "revenue",
+        share(F.col("number_of_sales"), F.col("_all_n")).alias("sales_share_pct"),
+        share(F.col("revenue"), F.col("_all_rev")).alias("revenue_share_pct"),
+        share(F.col("_running"), F.col("_all_rev")).alias("running_revenue_share_pct"))
