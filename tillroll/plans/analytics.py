@@ -51,9 +51,8 @@ def approx_top_products(spark: SparkSession, source, support: float = 0.01) -> D
     """
     o = as_retail(spark, source).orders
     counts = o.groupBy("product_code").agg(F.count(F.lit(1)).alias("_c"))
-    total = counts.agg(F.sum("_c").alias("_n"))
-    out = counts.crossJoin(F.broadcast(total)).where(
-        F.col("product_code").isNotNull() & (F.col("_c") >= F.col("_n") * F.lit(support)))
+    total = counts.agg(F.sum("_c")).scalar()
+    out = counts.where(F.col("product_code").isNotNull() & (F.col("_c") >= total * F.lit(support)))
     return out.select("product_code", F.col("_c").cast("double").alias("approx_sales"))
 
 

@@ -95,12 +95,11 @@ def sales_by_web_code(spark: SparkSession, source, web_code: str | None = None)
     per_store = partial_measures(t.orders.select("store_code", "product_quantity"), ["store_code"])
     if web_code is None:
         web = (t.stores.where(F.col("store_type") == "Web Portal")
-               .agg(F.min_by("store_code", "store_number").alias("_web")))
+               .agg(F.min_by("store_code", "store_number")).scalar())
     else:
-        web = spark.range(1).select(F.lit(web_code).alias("_web"))
-    flagged = per_store.crossJoin(F.broadcast(web)).withColumn(
-        "location", F.when(F.col("store_code") == F.col("_web"), F.lit("Web"))
-        .otherwise(F.lit("Offline")))
+        web = F.lit(web_code)
+    flagged = per_store.withColumn(
+        "location", F.when(F.col("store_code") == web, F.lit("Web")).otherwise(F.lit("Offline")))
     out = rollup(flagged, ["location"], units="product_quantity_count", revenue=None)
     return out.select("number_of_sales", "product_quantity_count", "location")
 
@@ -109,13 +108,13 @@ def sales_by_store_type(spark: SparkSession, source) -> DataFrame:
     """Revenue per store type and its share of all sales rows in whole percent."""
     t = as_retail(spark, source)
     per_store = partial_measures(_lines(t), ["store_code"])
-    total = per_store.agg(F.sum(N).alias("_all"))
+    all_rows = per_store.agg(F.sum(N)).scalar()
     joined = per_store.join(t.stores_for_join().select("store_code", "store_type"),
                             "store_code", "left")
     out = rollup(joined, ["store_type"], sales="_rows", units=None, revenue="total_sales")
-    out = out.crossJoin(F.broadcast(total)).select(
+    out = out.select(
         "store_type", "total_sales",
-        share_in_whole_percent(F.col("_rows"), F.col("_all")).alias("percentage_total"))
+        share_in_whole_percent(F.col("_rows"), all_rows).alias("percentage_total"))
     return out.orderBy(F.desc_nulls_first("total_sales"), F.asc_nulls_last("store_type"))
 
 
@@ -651,8 +650,8 @@ def store_sales_concentration(spark: SparkSession, source) -> DataFrame:
     from tillroll.operators.ordering import running_total
     t = as_retail(spark, source)
     per_store = rollup(partial_measures(_lines(t), ["store_code"]), ["store_code"], units=None)
-    totals = per_store.agg(F.sum("number_of_sales").alias("_all_n"),
-                           F.sum("revenue").alias("_all_rev"))
+    all_n = per_store.agg(F.sum("number_of_sales")).scalar()
+    all_rev = per_store.agg(F.sum("revenue")).scalar()
     keyed = per_store.withColumns({
         "_no_rev": F.col("revenue").isNull(),
         "_neg_rev": -F.coalesce(F.col("revenue"), F.lit(0)),
@@ -660,11 +659,10 @@ def store_sales_concentration(spark: SparkSession, source) -> DataFrame:
     })
     running = running_total(keyed, ["_no_rev", "_neg_rev", "_code_missing", "store_code"],
                             "revenue", "_running")
-    out = running.crossJoin(F.broadcast(totals))
     share = (lambda part, whole: F.when(whole != 0, F.round(
         part.cast("decimal(38,2)") * 100 / whole.cast("decimal(38,2)"), 2)).cast("decimal(38,2)"))
-    return out.select(
+    return running.select(
         "store_code", "number_of_sales", "revenue",
-        share(F.col("number_of_sales"), F.col("_all_n")).alias("sales_share_pct"),
-        share(F.col("revenue"), F.col("_all_rev")).alias("revenue_share_pct"),
-        share(F.col("_running"), F.col("_all_rev")).alias("running_revenue_share_pct"))
+        share(F.col("number_of_sales"), all_n).alias("sales_share_pct"),
+        share(F.col("revenue"), all_rev).alias("revenue_share_pct"),
+        share(F.col("_running"), all_rev).alias("running_revenue_share_pct"))
