@@ -16,7 +16,7 @@ def test_dense_index_spans_ranges(spark):
     random.seed(3)
     keys = random.sample(range(-10_000, 10_000), 3_000)
     df = spark.createDataFrame([(k, f"v{k}") for k in keys], "k long, v string").repartition(7)
-    got = dense_row_index(df, ["k"], "i", rows_per_range=200).toPandas().sort_values("k")
+    got = dense_row_index(df, ["k"], "i", partitions=15).toPandas().sort_values("k")
     assert list(got["i"]) == list(range(len(keys)))
 
 
@@ -24,7 +24,7 @@ def test_dense_index_composite_string_keys(spark):
     rows = [(f"doc{d % 5}", p, line) for d in range(40) for p in range(1, 4) for line in (1, 3, 7)]
     rows = list(dict.fromkeys(rows))
     df = spark.createDataFrame(rows, "doc string, page int, line int")
-    got = dense_row_index(df, ["doc", "page", "line"], "i", rows_per_range=20).toPandas()
+    got = dense_row_index(df, ["doc", "page", "line"], "i", partitions=150).toPandas()
     want = sorted(rows)
     got = got.sort_values("i")
     assert [tuple(r) for r in got[["doc", "page", "line"]].itertuples(index=False)] == want
@@ -36,7 +36,7 @@ def test_dense_index_composite_string_keys(spark):
 def test_previous_value_matches_lag(spark, rows):
     df = spark.createDataFrame(rows, "t long, tag string")
     keys = ["t", "tag"]
-    got = previous_value(df, keys, "t", "prev", rows_per_range=15).toPandas()
+    got = previous_value(df, keys, "t", "prev", partitions=200).toPandas()
     want = df.withColumn("prev", F.lag("t").over(Window.orderBy(*keys))).toPandas()
     cols = ["t", "tag", "prev"]
     norm = (lambda p: Counter(tuple(None if pd.isna(v) else v for v in r)
@@ -49,6 +49,6 @@ def test_running_total_matches_cumsum(spark):
     rows = [(i, random.choice([None, 1.5, 2.0, 7.25])) for i in random.sample(range(5000), 900)]
     df = spark.createDataFrame(rows, "k long, v double")
     from tillroll.operators.ordering import running_total
-    got = running_total(df, ["k"], "v", "run", rows_per_range=100).toPandas().sort_values("k")
+    got = running_total(df, ["k"], "v", "run", partitions=30).toPandas().sort_values("k")
     want = pd.Series([v or 0.0 for _, v in sorted(rows)]).cumsum().tolist()
     assert [round(x, 6) for x in got["run"]] == [round(x, 6) for x in want]

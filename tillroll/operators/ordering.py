@@ -1,121 +1,83 @@
 """Whole-table order without a single-task window.
 
-A window with no partition runs in one task. Instead, rows are cut into contiguous ranges of
-the sort key (range bounds come from a small seeded sample), each range is ordered by its own
-window, and a tiny per-range summary (row counts, last values) is broadcast back to stitch the
-ranges together. The ranges are a pure function of the key, so a recomputed task after an
-executor loss lands every row in the same range.
+A window with no partition runs in one task. Instead, rows are range-partitioned on the sort
+key (Spark samples the bounds and places rows by binary search) and sorted within each block;
+``monotonically_increasing_id`` then gives each row its block and its position inside the block
+(the block id sits in the upper bits, the position in the lower 33). A tiny per-block summary -
+row counts, sums or last values, one row per block - is combined in a window over the blocks
+and broadcast back to stitch the blocks together. Both uses of the ordered blocks come from the
+same range exchange in one plan, and with unique keys the order inside a block is the same on
+every recomputation, so a retried task after an executor loss reproduces its rows exactly.
 """
 
 from __future__ import annotations
 
-import math
-
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-DEFAULT_ROWS_PER_RANGE = 2_000_000
-MAX_RANGES = 4096
-SAMPLES_PER_RANGE = 20
-
-
-def _as_cols(order_by) -> list[Column]:
-    return [F.col(c) if isinstance(c, str) else c for c in order_by]
+POSITION_BITS = 33
 
 
-def _range_bounds(df: DataFrame, keys: list[str], ranges: int, total: int, seed: int) -> list:
-    """Up to ``ranges - 1`` ascending split points of ``keys``, from a seeded sample."""
-    if ranges <= 1 or total == 0:
-        return []
-    want = ranges * SAMPLES_PER_RANGE
-    fraction = min(1.0, 1.5 * want / total)
-    sample = (df.select(*keys).sample(False, fraction, seed).orderBy(*keys)
-              .limit(want * 2).collect())
-    if not sample:
-        return []
-    step = len(sample) / ranges
-    bounds = []
-    for i in range(1, ranges):
-        b = tuple(sample[min(len(sample) - 1, int(i * step))])
-        if not bounds or b != bounds[-1]:
-            bounds.append(b)
-    return bounds
+def _blocks(df: DataFrame, keys: list[str], partitions: int | None) -> DataFrame:
+    """``df`` sorted into contiguous key ranges with ``_block`` and ``_pos`` columns."""
+    n = partitions or int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    mid = F.monotonically_increasing_id()
+    return (df.repartitionByRange(max(1, n), *keys).sortWithinPartitions(*keys)
+            .withColumn("_mid", mid)
+            .withColumn("_block", F.shiftright(F.col("_mid"), POSITION_BITS))
+            .withColumn("_pos", F.col("_mid").bitwiseAND((1 << POSITION_BITS) - 1))
+            .drop("_mid"))
 
 
-def with_key_range(df: DataFrame, keys: list[str], rows_per_range: int = DEFAULT_ROWS_PER_RANGE,
-                   seed: int = 7, range_col: str = "_range") -> DataFrame:
-    """Add ``range_col``: the number of split points at or below the row's key.
-
-    Ranges are contiguous in key order and about ``rows_per_range`` rows each.
-    """
-    total = df.count()
-    ranges = max(1, min(MAX_RANGES, math.ceil(total / max(1, rows_per_range))))
-    bounds = _range_bounds(df, keys, ranges, total, seed)
-    if not bounds:
-        return df.withColumn(range_col, F.lit(0))
-    key = F.struct(*[F.col(k) for k in keys])
-    split_points = F.array(*[F.struct(*[F.lit(v).alias(k) for k, v in zip(keys, b)])
-                             for b in bounds])
-    return df.withColumn(range_col, F.size(F.filter(split_points, lambda p: p <= key)))
+def _before(order_col: str) -> Window:
+    return Window.orderBy(order_col).rowsBetween(Window.unboundedPreceding, -1)
 
 
 def dense_row_index(df: DataFrame, keys: list[str], index_col: str = "row_index",
-                    rows_per_range: int = DEFAULT_ROWS_PER_RANGE) -> DataFrame:
+                    partitions: int | None = None) -> DataFrame:
     """Number rows ``0..n-1`` in ascending order of ``keys`` (which should be unique).
 
-    The result is dense and stable whatever the partitioning, unlike
+    The result is dense and the same whatever the input partitioning, unlike a bare
     ``monotonically_increasing_id``.
     """
-    ranged = with_key_range(df, keys, rows_per_range)
-    w = Window.partitionBy("_range").orderBy(*keys)
-    local = ranged.withColumn("_local", F.row_number().over(w) - 1)
-    sizes = ranged.groupBy("_range").agg(F.count(F.lit(1)).alias("_n"))
-    offsets = sizes.select(
-        "_range",
-        (F.sum("_n").over(Window.orderBy("_range").rowsBetween(Window.unboundedPreceding, -1)))
-        .alias("_offset"))
-    offsets = offsets.fillna(0, subset=["_offset"])
-    return (local.join(F.broadcast(offsets), "_range")
-            .withColumn(index_col, (F.col("_local") + F.col("_offset")).cast("bigint"))
-            .drop("_range", "_local", "_offset"))
+    blocks = _blocks(df, keys, partitions)
+    sizes = blocks.groupBy("_block").agg(F.count(F.lit(1)).alias("_n"))
+    offsets = sizes.select("_block", F.coalesce(F.sum("_n").over(_before("_block")),
+                                                F.lit(0)).alias("_offset"))
+    return (blocks.join(F.broadcast(offsets), "_block")
+            .withColumn(index_col, (F.col("_pos") + F.col("_offset")).cast("bigint"))
+            .drop("_block", "_pos", "_offset"))
 
 
 def previous_value(df: DataFrame, keys: list[str], value: str, out_col: str,
-                   rows_per_range: int = DEFAULT_ROWS_PER_RANGE) -> DataFrame:
+                   partitions: int | None = None) -> DataFrame:
     """Add ``out_col``: ``value`` of the row just before, in ascending order of ``keys``.
 
-    NULL for the first row. Ties in ``keys`` are broken arbitrarily, so callers that need a
-    deterministic answer order by enough columns to make equal keys equal rows.
+    NULL for the first row. Rows with equal keys are equal rows for every caller here, so any
+    order among them gives the same answer.
     """
-    ranged = with_key_range(df, keys, rows_per_range)
-    w = Window.partitionBy("_range").orderBy(*keys)
-    local = ranged.withColumn("_prev", F.lag(value).over(w)).withColumn(
-        "_first", F.row_number().over(w) == 1)
-    lasts = ranged.groupBy("_range").agg(
-        F.max_by(F.col(value), F.struct(*keys)).alias("_last"))
-    carry = lasts.select(
-        "_range",
-        F.lag("_last").over(Window.orderBy("_range")).alias("_carry"))
-    return (local.join(F.broadcast(carry), "_range")
-            .withColumn(out_col, F.when(F.col("_first"), F.col("_carry"))
+    blocks = _blocks(df, keys, partitions)
+    inside = Window.partitionBy("_block").orderBy("_pos")
+    local = blocks.withColumn("_prev", F.lag(value).over(inside))
+    lasts = blocks.groupBy("_block").agg(F.max_by(F.col(value), F.col("_pos")).alias("_last"))
+    carry = lasts.select("_block", F.lag("_last").over(Window.orderBy("_block")).alias("_carry"))
+    return (local.join(F.broadcast(carry), "_block")
+            .withColumn(out_col, F.when(F.col("_pos") == 0, F.col("_carry"))
                         .otherwise(F.col("_prev")))
-            .drop("_range", "_prev", "_first", "_carry"))
+            .drop("_block", "_pos", "_prev", "_carry"))
 
 
 def running_total(df: DataFrame, keys: list[str], value: str, out_col: str,
-                  rows_per_range: int = DEFAULT_ROWS_PER_RANGE) -> DataFrame:
+                  partitions: int | None = None) -> DataFrame:
     """Add ``out_col``: the sum of ``value`` over all rows up to and including this one, in
     ascending order of ``keys`` (which should be unique). NULL values add nothing."""
-    ranged = with_key_range(df, keys, rows_per_range)
-    w = (Window.partitionBy("_range").orderBy(*keys)
-         .rowsBetween(Window.unboundedPreceding, Window.currentRow))
-    local = ranged.withColumn("_local", F.sum(value).over(w))
-    sums = ranged.groupBy("_range").agg(F.sum(value).alias("_s"))
-    offsets = sums.select(
-        "_range",
-        F.sum("_s").over(Window.orderBy("_range").rowsBetween(Window.unboundedPreceding, -1))
-        .alias("_offset"))
-    return (local.join(F.broadcast(offsets), "_range")
+    blocks = _blocks(df, keys, partitions)
+    inside = (Window.partitionBy("_block").orderBy("_pos")
+              .rowsBetween(Window.unboundedPreceding, Window.currentRow))
+    local = blocks.withColumn("_local", F.sum(value).over(inside))
+    sums = blocks.groupBy("_block").agg(F.sum(value).alias("_s"))
+    offsets = sums.select("_block", F.sum("_s").over(_before("_block")).alias("_offset"))
+    return (local.join(F.broadcast(offsets), "_block")
             .withColumn(out_col, F.coalesce(F.col("_local"), F.lit(0))
                         + F.coalesce(F.col("_offset"), F.lit(0)))
-            .drop("_range", "_local", "_offset"))
+            .drop("_block", "_pos", "_local", "_offset"))

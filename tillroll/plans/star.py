@@ -103,20 +103,18 @@ def fetch_store_records(spark: SparkSession, source) -> DataFrame:
     return fetch_records(as_retail(spark, source).raw("store_responses"))
 
 
-def arrival_row_index(spark: SparkSession, source, rows_per_range: int | None = None) -> DataFrame:
+def arrival_row_index(spark: SparkSession, source, partitions: int | None = None) -> DataFrame:
     """Raw sales numbered 0..n-1 in arrival (``level_0``) order."""
     raw = as_retail(spark, source).raw("order_rows").select("level_0")
-    kw = {"rows_per_range": rows_per_range} if rows_per_range else {}
-    return dense_row_index(raw, ["level_0"], "row_index", **kw)
+    return dense_row_index(raw, ["level_0"], "row_index", partitions)
 
 
 def previous_sale_time(spark: SparkSession, source,
-                       rows_per_range: int | None = None) -> DataFrame:
+                       partitions: int | None = None) -> DataFrame:
     """Every sale time beside the sale time just before it over the whole table."""
     dt = with_sale_time(as_retail(spark, source).date_times).where(F.col(SALE_TIME).isNotNull())
     keys = [SALE_TIME, "date_uuid", "timestamp", "month", "year", "day", "time_period"]
-    kw = {"rows_per_range": rows_per_range} if rows_per_range else {}
-    out = previous_value(dt.select(*keys), keys, SALE_TIME, "previous_time", **kw)
+    out = previous_value(dt.select(*keys), keys, SALE_TIME, "previous_time", partitions)
     return out.select("date_uuid", SALE_TIME, "previous_time")
 
 
