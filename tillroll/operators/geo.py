@@ -49,6 +49,16 @@ def _safe_radius(lat: Column, lon: Column, level: Column, radius: float) -> Colu
     return F.least(by_lat, by_lon)
 
 
+def _level_covering(lat: Column, distance_km: Column, level: Column, radius: float) -> Column:
+    """The finest level (coarser than ``level``) whose 3x3 block around the point is sure to
+    contain every point within ``distance_km``, so the next round can settle it."""
+    need = F.degrees(distance_km / F.lit(radius))
+    cos_edge = F.cos(F.radians(F.least(F.abs(lat) + 3 * need, F.lit(90.0))))
+    cell = F.greatest(need, need / F.greatest(cos_edge, F.lit(1e-12)))
+    fits = F.floor(F.log2(F.lit(90.0) / cell)).cast("int")
+    return F.greatest(F.lit(GLOBE_LEVEL), F.least(level - 1, fits))
+
+
 def _with_cells(points: DataFrame) -> DataFrame:
     """One row per point and level with the point's cell at that level."""
     lvl = F.explode(F.sequence(F.lit(GLOBE_LEVEL), F.lit(LEVELS - 1))).alias("level")
@@ -88,7 +98,10 @@ def nearest_neighbours(points: DataFrame, id_col: str, lat_col: str, lon_col: st
     block = (_neighbour_cells(cells)
              .join(counts.withColumnsRenamed({"ci": "ni", "cj": "nj"}), ["level", "ni", "nj"])
              .groupBy("id", "level").agg(F.sum("n").alias("block")))
-    start = block.where(F.col("block") >= 2).groupBy("id").agg(F.max("level").alias("level"))
+    # Two levels above the finest block holding another point, the cells are four times wider
+    # than that point's distance can be, so the first comparison usually proves itself.
+    start = block.where(F.col("block") >= 2).groupBy("id").agg(
+        F.greatest(F.max("level") - 2, F.lit(GLOBE_LEVEL)).alias("level"))
     todo = locs.join(start, "id")
     found = []
     for _ in range(max_rounds):
@@ -112,7 +125,8 @@ def nearest_neighbours(points: DataFrame, id_col: str, lat_col: str, lon_col: st
         found.append(ok.select("id", F.col("b.other").alias("nearest"),
                                F.col("b.d").alias("distance_km")))
         todo = best.where(F.col("b.d") >= F.col("safe")).select(
-            "id", "lat", "lon", (F.col("level") - 1).alias("level"))
+            "id", "lat", "lon", _level_covering(F.col("lat"), F.col("b.d"), F.col("level"),
+                                                radius).alias("level"))
         todo = todo.checkpoint()
         if todo.limit(1).count() == 0:
             break
