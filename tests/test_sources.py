@@ -83,3 +83,28 @@ def test_declared_schema_keeps_identifiers_as_text(spark, tmp_path):
     assert (r["EAN"], r["product_code"], r["index"]) == ("000123", "00007", 7)
     assert read_products_csv(spark, str(tmp_path / "p.csv")).schema == RAW_PRODUCT_ROWS
     assert F is not None
+
+
+def test_parallel_fetch_with_file_backed_api(spark, tmp_path):
+    # A made-up store API answered from local files; store 2 times out, store 3 sends junk.
+    from tillroll.sources.rest import fetch_store_pages
+    for n in range(5):
+        if n != 2:
+            body = "{not json" if n == 3 else json.dumps({"index": n, "store_code": f"S-{n}"})
+            (tmp_path / f"{n}.json").write_text(body)
+    folder = str(tmp_path)
+
+    def fetch(store_number):
+        import os
+        path = os.path.join(folder, f"{store_number}.json")
+        if not os.path.exists(path):
+            return 504, None
+        with open(path) as f:
+            return 200, f.read()
+
+    calls = fetch_store_pages(spark, 5, fetch, partitions=3).persist()
+    assert calls.count() == 5
+    records = {r.store_number: r.store_code for r in fetch_store_records(calls).collect()}
+    assert records == {0: "S-0", 1: "S-1", 4: "S-4"}
+    assert sorted(r.store_number for r in stores_without_usable_response(calls).collect()) == [2, 3]
+    calls.unpersist()
