@@ -63,3 +63,40 @@ def test_upsert_rerun_changes_nothing(spark, sf001, tmp_path):
     assert first == second
     codes = [r.store_code for r in first]
     assert len(codes) == len(set(codes))
+
+
+def test_conform_star_counts_failed_conversions(spark, tmp_path):
+    # Made-up sales with one failure in each converted column.
+    from tillroll.schemas import RAW_ORDER_ROWS
+    rows = [
+        (0, 0, "not-a-uuid", None, None, "ABCDEF01-2345-6789-ABCD-EF0123456789",
+         "12345678901234567890", "ST-1", "P-1", None, 40000),
+        (1, 1, "abcdef0123456789abcdef0123456789", None, None, None, "1", "STORE-CODE-TOO-LONG",
+         "PRODUCT-CODE-LONG", None, 5),
+        (2, None, None, None, None, "xyz", None, None, None, None, None),
+    ]
+    from tillroll.plans import load
+    flagged = load.orders_with_flags(spark.createDataFrame(rows, RAW_ORDER_ROWS))
+    counts = {r.column_name: r.failed_casts for r in star.failed_cast_counts(
+        {"orders": flagged, **{n: _empty_flagged(spark, n) for n in
+                               ("users", "cards", "stores", "products", "date_times")}})
+        .where(F.col("table_name") == "orders").collect()}
+    assert counts == {"date_uuid": 1, "user_uuid": 1, "card_number": 1, "store_code": 1,
+                      "product_code": 1, "product_quantity": 1}
+
+
+def _empty_flagged(spark, name):
+    from tillroll.schemas import STAR_SCHEMAS
+    return spark.createDataFrame([], STAR_SCHEMAS[name])
+
+
+def test_cleaning_drop_counts_account_for_every_row(spark, odd_dir, tmp_path):
+    from tillroll.plans.review import cleaning_drop_counts
+    t = Retail(spark, odd_dir)
+    counts = {}
+    for r in cleaning_drop_counts(spark, t, str(tmp_path / "review")).collect():
+        counts[r.table_name] = counts.get(r.table_name, 0) + r.dropped_rows
+    assert counts["users"] == t.raw("user_rows").count() - t.users.count()
+    assert counts["products"] == t.raw("product_rows").count() - t.products.count()
+    assert counts.get("orders", 0) == 0
+    assert counts["date_times"] == t.raw("date_records").count() - t.date_times.count()
