@@ -6,12 +6,12 @@ from collections import Counter
 import duckdb
 import pytest
 
-from tillroll.plans import reference_sql, reports, star
+from tillroll.plans import duckdb_sql, reports, star
 
 RAW_TABLES = ("order_rows", "date_records", "user_rows", "card_pages", "store_responses",
               "product_rows")
-STATEMENTS = {name[:-4].lower(): getattr(reference_sql, name)
-              for name in dir(reference_sql) if name.endswith("_SQL")}
+STATEMENTS = {name[:-4].lower(): getattr(duckdb_sql, name)
+              for name in dir(duckdb_sql) if name.endswith("_SQL")}
 
 
 def job(name):
