@@ -116,12 +116,8 @@ store_records AS (
 _na = (lambda c: f"CASE WHEN {c} <> 'N/A' THEN {c} END")
 _lat_text = f"nullif(concat_ws('', {_na('lat')}, {_na('latitude')}), '')"
 
-STORES_CTE = f"""{STORE_RECORDS_CTE},
-store_merged AS (
-  SELECT {', '.join(STORE_FIELDS)}, min(store_number) AS store_number
-  FROM store_records GROUP BY ALL),
-stores AS (
-  SELECT store_number, replace(address, chr(10), ' ') AS address,
+def _store_columns() -> str:
+    return f"""store_number, replace(address, chr(10), ' ') AS address,
          CASE WHEN regexp_full_match({_na('longitude')}, '{NUMBER}')
               THEN TRY_CAST(longitude AS DOUBLE) END AS longitude,
          {_bound('locality', 255)} AS locality, {_bound('store_code', 12)} AS store_code,
@@ -131,7 +127,15 @@ stores AS (
               THEN TRY_CAST({_lat_text} AS DOUBLE) END AS latitude,
          country_code,
          {_bound("CASE continent WHEN 'eeEurope' THEN 'Europe' WHEN 'eeAmerica' THEN 'America' ELSE continent END", 255)}
-           AS continent
+           AS continent"""
+
+
+STORES_CTE = f"""{STORE_RECORDS_CTE},
+store_merged AS (
+  SELECT {', '.join(STORE_FIELDS)}, min(store_number) AS store_number
+  FROM store_records GROUP BY ALL),
+stores AS (
+  SELECT {_store_columns()}
   FROM store_merged WHERE country_code IN ('GB', 'US', 'DE'))"""
 
 _kg = (f"CAST(round(coalesce(TRY_CAST(nullif(regexp_extract(weight, '{WEIGHT}', 1), '') AS DECIMAL(9,0)), 1)"
@@ -554,3 +558,17 @@ CONFORM_STAR_COLUMNS = {
     "orders": ["date_uuid", "user_uuid", "card_number", "store_code", "product_code",
                "product_quantity"],
 }
+
+UPSERT_STORE_DETAILS_SQL = _with(f""",
+usable_calls AS (
+  SELECT store_number, fetched_at, {_body_fields}
+  FROM store_calls WHERE usable),
+cleaned_calls AS (
+  SELECT fetched_at, {_store_columns()}
+  FROM usable_calls WHERE country_code IN ('GB', 'US', 'DE')),
+latest AS (
+  SELECT * FROM cleaned_calls WHERE store_code IS NOT NULL
+  QUALIFY row_number() OVER (PARTITION BY store_code ORDER BY fetched_at DESC, store_number DESC) = 1)
+SELECT store_code, store_number, address, longitude, locality, staff_numbers, opening_date,
+       store_type, latitude, country_code, continent
+FROM latest""")

@@ -8,6 +8,8 @@ once. Publishing follows write-audit-publish: tables are staged, checked from th
 
 from __future__ import annotations
 
+import hashlib
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -43,6 +45,13 @@ def default_root(spark: SparkSession, name: str) -> str:
     return f"{checkpoint_root(spark)}/tillroll/{name}"
 
 
+def source_root(spark: SparkSession, name: str, t: Retail) -> str:
+    """Default target of a stateful job for one source folder: reruns on the same source find
+    their earlier state, and different sources never share it."""
+    tag = hashlib.sha1(t.source_dir.encode("utf-8")).hexdigest()[:16]
+    return default_root(spark, f"{name}/{tag}")
+
+
 def flagged_tables(t: Retail) -> dict[str, DataFrame]:
     """The six load outputs with their ``_failed_<column>`` conversion flags."""
     return {
@@ -258,7 +267,7 @@ def incremental_orders_load(spark: SparkSession, source, target: str | None = No
                             runs: int = 2) -> DataFrame:
     """Run the incremental sales load ``runs`` times and return the loaded fact with level_0."""
     t = as_retail(spark, source)
-    target = target or default_root(spark, "incremental_orders")
+    target = target or source_root(spark, "incremental_orders", t)
     for _ in range(runs):
         load_new_orders(spark, t.raw("order_rows"), target)
     return AppendLog(spark, target, "orders").read(INCREMENTAL_ORDERS)
@@ -289,7 +298,7 @@ def upsert_store_details(spark: SparkSession, source, target: str | None = None)
     """Merge the store API call log into the stores table keyed by store code."""
     t = as_retail(spark, source)
     out = merge_store_responses(spark, t.raw("store_responses"),
-                                target or default_root(spark, "upserted_stores"))
+                                target or source_root(spark, "upserted_stores", t))
     return out.select("store_code", "store_number", "address", "longitude", "locality",
                       "staff_numbers", "opening_date", "store_type", "latitude",
                       "country_code", "continent")
