@@ -52,3 +52,19 @@ def test_running_total_matches_cumsum(spark):
     got = running_total(df, ["k"], "v", "run", partitions=30).toPandas().sort_values("k")
     want = pd.Series([v or 0.0 for _, v in sorted(rows)]).cumsum().tolist()
     assert [round(x, 6) for x in got["run"]] == [round(x, 6) for x in want]
+
+
+def test_gap_means_with_interleaved_year_texts(spark):
+    # Made-up sale times where two year texts ("993", "0993") share one calendar year.
+    import datetime as dt
+    from tillroll.plans.reports import _mean_gap_by_year, _mean_gap_by_year_ordered
+    rows = [("993", dt.datetime(993, 1, 1, 0, 0, 0), 1), ("0993", dt.datetime(993, 1, 1, 1, 0, 0), 2),
+            ("993", dt.datetime(993, 1, 1, 3, 0, 0), 1), ("994", dt.datetime(994, 1, 1), 1)]
+    df = spark.createDataFrame(rows, "year string, sale_time timestamp_ntz, _w long")
+    got = {r.year: r._mean_us for r in _mean_gap_by_year(df).collect()}
+    hour = 3_600_000_000
+    assert got == {"0993": hour // 2, "993": 2 * hour, "994": (dt.datetime(994, 1, 1)
+                   - dt.datetime(993, 1, 1, 3)) // dt.timedelta(microseconds=1)}
+    contiguous = df.where("year != '0993'")
+    assert sorted(_mean_gap_by_year(contiguous).collect()) == sorted(
+        _mean_gap_by_year_ordered(contiguous).collect())

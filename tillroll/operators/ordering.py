@@ -58,13 +58,15 @@ def previous_value(df: DataFrame, keys: list[str], value: str, out_col: str,
     """
     blocks = _blocks(df, keys, partitions)
     inside = Window.partitionBy("_block").orderBy("_pos")
-    local = blocks.withColumn("_prev", F.lag(value).over(inside))
-    lasts = blocks.groupBy("_block").agg(F.max_by(F.col(value), F.col("_pos")).alias("_last"))
-    carry = lasts.select("_block", F.lag("_last").over(Window.orderBy("_block")).alias("_carry"))
+    local = blocks.withColumn("_lag_in_block", F.lag(value).over(inside))
+    lasts = blocks.groupBy("_block").agg(F.max_by(F.col(value), F.col("_pos")).alias("_block_last"))
+    carry = lasts.select(
+        "_block",
+        F.lag("_block_last").over(Window.orderBy("_block")).alias("_last_before_block"))
     return (local.join(F.broadcast(carry), "_block")
-            .withColumn(out_col, F.when(F.col("_pos") == 0, F.col("_carry"))
-                        .otherwise(F.col("_prev")))
-            .drop("_block", "_pos", "_prev", "_carry"))
+            .withColumn(out_col, F.when(F.col("_pos") == 0, F.col("_last_before_block"))
+                        .otherwise(F.col("_lag_in_block")))
+            .drop("_block", "_pos", "_lag_in_block", "_last_before_block"))
 
 
 def running_total(df: DataFrame, keys: list[str], value: str, out_col: str,

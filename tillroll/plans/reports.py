@@ -591,17 +591,24 @@ def inactive_users(spark: SparkSession, source) -> DataFrame:
 # -- time between sales ---------------------------------------------------------------------
 
 def _mean_gap_by_year(timed: DataFrame) -> DataFrame:
-    """Mean gap per year text of rows ``(year, sale_time, weight)`` sorted by time.
-
-    The gaps of a year's rows telescope: their sum is the year's latest time minus the latest
-    time of the year before it (or minus its own earliest time for the first year, which has
-    one gap fewer). So only one summary row per year is sorted, never the sales.
+    """Mean gap per year text of sales ``(year, sale_time, _w)`` sorted by time, where ``_w``
+    counts the sales at that time and year (copies at one time add gaps of zero).
+
+    When every year text's sales form one contiguous run in time, its gaps telescope: their sum
+    is the year's latest time minus the latest time before the year (or minus its own earliest
+    time for the first year, which has one gap fewer), so only one summary row per year is
+    ordered. A one-row check on that summary confirms the runs do not overlap; if they do (two
+    texts for one calendar year), the gaps are taken from an ordered pass instead.
     """
     per_year = timed.groupBy("year").agg(
         F.min(SALE_TIME).alias("_lo"), F.max(SALE_TIME).alias("_hi"),
         F.sum("_w").alias("_n"))
     w = Window.orderBy("_lo", "year")
     prev_hi = F.lag("_hi").over(w)
+    overlapping = per_year.select(prev_hi.alias("_prev_hi"), "_lo").where(
+        F.col("_prev_hi") >= F.col("_lo")).limit(1).count() > 0
+    if overlapping:
+        return _mean_gap_by_year_ordered(timed)
     total = F.when(prev_hi.isNull(), micros_between(F.col("_hi"), F.col("_lo"))).otherwise(
         micros_between(F.col("_hi"), prev_hi))
     gaps = F.when(prev_hi.isNull(), F.col("_n") - 1).otherwise(F.col("_n"))
@@ -610,6 +617,19 @@ def _mean_gap_by_year(timed: DataFrame) -> DataFrame:
         "year", F.floor(F.col("_total") / F.col("_gaps")).cast("bigint").alias("_mean_us"))
 
 
+def _mean_gap_by_year_ordered(timed: DataFrame) -> DataFrame:
+    """The same means from a range-partitioned ordered pass over distinct (time, year) rows."""
+    from tillroll.operators.ordering import previous_value
+    points = timed.groupBy(SALE_TIME, "year").agg(F.sum("_w").alias("_w"))
+    ordered = previous_value(points, [SALE_TIME, "year"], SALE_TIME, "_prev")
+    gap = F.when(F.col("_prev").isNotNull(), micros_between(F.col(SALE_TIME), F.col("_prev")))
+    count = F.when(F.col("_prev").isNotNull(), F.col("_w")).otherwise(F.col("_w") - 1)
+    per_year = ordered.groupBy("year").agg(F.sum(gap).alias("_total"), F.sum(count).alias("_gaps"))
+    return per_year.where(F.col("_gaps") > 0).select(
+        "year", F.floor(F.coalesce(F.col("_total"), F.lit(0)) / F.col("_gaps"))
+        .cast("bigint").alias("_mean_us"))
+
+
 def date_gap_by_year(spark: SparkSession, source, k: int = 5) -> DataFrame:
     """The ``k`` years with the longest mean time between consecutive sale-time records."""
     t = as_retail(spark, source)
