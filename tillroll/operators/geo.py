@@ -76,7 +76,8 @@ def _neighbour_cells(df: DataFrame) -> DataFrame:
 
 
 def nearest_neighbours(points: DataFrame, id_col: str, lat_col: str, lon_col: str,
-                       radius: float = EARTH_RADIUS_KM, max_rounds: int = LEVELS + 2) -> DataFrame:
+                       radius: float = EARTH_RADIUS_KM,
+                       max_rounds: int = LEVELS - GLOBE_LEVEL + 2) -> DataFrame:
     """For every point, the other point closest to it (ties by smaller id) and the distance.
 
     Returns ``id_col``, ``nearest_<id_col>`` and ``distance_km``; points alone get no row.
@@ -130,6 +131,8 @@ def nearest_neighbours(points: DataFrame, id_col: str, lat_col: str, lon_col: st
         todo = todo.checkpoint()
         if todo.limit(1).count() == 0:
             break
+    else:
+        raise RuntimeError("nearest-neighbour search did not settle every point")
     located = found[0]
     for f in found[1:]:
         located = located.unionByName(f)

@@ -64,10 +64,12 @@ def bipartite_components(edges: DataFrame, node: str, link: str,
     centres = e.groupBy("k").agg(F.min("n").alias("c"))
     graph = _symmetric(e.join(centres, "k").select(F.col("n").alias("a"), F.col("c").alias("b")))
     graph = graph.checkpoint()
-    for _ in range(max_rounds):
-        if _is_star_forest(graph):
-            break
+    rounds = 0
+    while not _is_star_forest(graph):
+        if rounds == max_rounds:
+            raise RuntimeError(f"components did not converge in {max_rounds} rounds")
         graph = _small_star(_large_star(graph)).checkpoint()
+        rounds += 1
     low = graph.groupBy("src").agg(F.min("dst").alias("m"))
     comp = nodes.join(low, nodes["n"] == low["src"], "left").select(
         F.col("n").alias(node),
