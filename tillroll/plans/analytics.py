@@ -3,14 +3,14 @@ flags and a revenue forecast. All run as distributed aggregations over whole tab
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tillroll.functions import fold_for_matching, micros_between, money_total
+from tillroll.functions import fold_for_matching, money_total
 from tillroll.operators.aggregates import partial_measures, priced_lines, rollup
 from tillroll.operators.geo import haversine_km, nearest_neighbours, unit_vector
 from tillroll.operators.graph import bipartite_components
-from tillroll.plans.reports import SALE_TIME, with_sale_time
+from tillroll.plans.reports import with_sale_time
 from tillroll.plans.tables import as_retail
 
 
@@ -224,5 +224,5 @@ def monthly_revenue_forecast(spark: SparkSession, source, horizon: int = 3) -> D
 __all__ = [
     "approx_distinct_users_by_store", "approx_quantity_quantiles", "approx_top_products",
     "shared_card_user_groups", "duplicate_user_groups", "nearest_store", "store_geo_clusters",
-    "daily_sales_anomalies", "monthly_revenue_forecast", "micros_between", "Window", "SALE_TIME",
+    "daily_sales_anomalies", "monthly_revenue_forecast",
 ]

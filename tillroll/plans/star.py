@@ -20,8 +20,7 @@ from tillroll.operators.ordering import dense_row_index, previous_value
 from tillroll.plans import load
 from tillroll.plans.reports import SALE_TIME, with_sale_time
 from tillroll.plans.tables import Retail, as_retail
-from tillroll.schemas import (DIMENSION_KEYS, ORDERS, STAR_SCHEMAS, STORE_BODY_TEXT_FIELDS,
-                              STORES)
+from tillroll.schemas import DIMENSION_KEYS, ORDERS, STAR_SCHEMAS, STORES
 from tillroll.session import checkpoint_root
 from tillroll.sources.paged import parse_card_pages as parse_pages
 from tillroll.sources.rest import fetch_store_records as fetch_records
