@@ -17,6 +17,7 @@ from tillroll.functions import (ALLOWED_COUNTRIES, CONTINENT_REPAIRS, availabili
                                 merge_text, normalize_phone, parse_expiry_month, parse_mixed_date,
                                 parse_money, replace_text, strip_pound, text_to_double,
                                 text_to_smallint, to_smallint, weight_class, weight_kilograms)
+from tillroll.operators.frames import drop_columns
 from tillroll.operators.ordering import dense_row_index
 from tillroll.schemas import (CARDS, CARDS_TEXT_BOUNDS, DATE_TIMES, DATE_TIMES_TEXT_BOUNDS,
                               ORDERS, ORDERS_TEXT_BOUNDS, PRODUCTS, PRODUCTS_TEXT_BOUNDS, STORES,
@@ -52,10 +53,14 @@ def without_flags(df: DataFrame, schema) -> DataFrame:
 
 # -- orders ---------------------------------------------------------------------------------
 
+# Columns of the sales source that carry nothing for the fact table.
+LEFTOVER_ORDER_COLUMNS = ("level_0", "index", "first_name", "last_name", "unnamed_1")
+
+
 def orders_with_flags(order_rows: DataFrame, keep: tuple = ()) -> DataFrame:
     """Every sale row stays; leftover columns go (but ``keep``); keys become canonical;
     quantity becomes smallint."""
-    r = order_rows
+    r = drop_columns(order_rows, [c for c in LEFTOVER_ORDER_COLUMNS if c not in keep])
     return r.select(
         *keep,
         *_converted("date_uuid", F.col("date_uuid"), canonical_uuid(F.col("date_uuid"))),
