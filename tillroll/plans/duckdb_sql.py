@@ -572,3 +572,9 @@ latest AS (
 SELECT store_code, store_number, address, longitude, locality, staff_numbers, opening_date,
        store_type, latitude, country_code, continent
 FROM latest""")
+
+WEEKLY_STORE_REVENUE_SQL = _with(f"""
+SELECT o.store_code, CAST(isoyear({_REAL_DATE}) AS INTEGER) AS iso_year,
+       CAST(weekofyear({_REAL_DATE}) AS INTEGER) AS iso_week, count(*) AS number_of_sales,
+       {REVENUE} AS revenue
+FROM {_DATED} WHERE {_REAL_DATE} IS NOT NULL GROUP BY ALL""")

@@ -686,3 +686,17 @@ def store_sales_concentration(spark: SparkSession, source) -> DataFrame:
         share(F.col("number_of_sales"), all_n).alias("sales_share_pct"),
         share(F.col("revenue"), all_rev).alias("revenue_share_pct"),
         share(F.col("_running"), all_rev).alias("running_revenue_share_pct"))
+
+
+def weekly_store_revenue(spark: SparkSession, source) -> DataFrame:
+    """Sales and revenue per store code and ISO week of the sale date, for trend dashboards.
+
+    Sales without a real sale date are left out; unknown store codes keep their own rows.
+    """
+    t = as_retail(spark, source)
+    d = _dated(t, ["sale_date"], extra_fact_keys=["store_code"]).where(
+        F.col("sale_date").isNotNull())
+    d = d.withColumns({
+        "iso_year": F.year(F.date_add("sale_date", 3 - (F.weekday("sale_date")))).cast("int"),
+        "iso_week": F.weekofyear("sale_date").cast("int")})
+    return rollup(d, ["store_code", "iso_year", "iso_week"], units=None)
