@@ -1,5 +1,7 @@
 """Publishing, incremental loading and merging keep whole, repeatable states."""
 
+from collections import Counter
+
 from pyspark.sql import functions as F
 
 from tillroll.plans import star
@@ -100,3 +102,15 @@ def test_cleaning_drop_counts_account_for_every_row(spark, odd_dir, tmp_path):
     assert counts["products"] == t.raw("product_rows").count() - t.products.count()
     assert counts.get("orders", 0) == 0
     assert counts["date_times"] == t.raw("date_records").count() - t.date_times.count()
+
+
+def test_reports_over_published_star_match_raw(spark, sf001, tmp_path):
+    from tillroll.plans import reports
+    from tillroll.plans.tables import PublishedStar
+    root = str(tmp_path / "pub")
+    star.publish_warehouse(spark, sf001, root)
+    published = PublishedStar(spark, root)
+    for job in (reports.top_sales_months, reports.revenue_by_store, reports.sales_by_channel,
+                reports.user_lifetime_value):
+        got = Counter(map(tuple, job(spark, published).collect()))
+        assert got == Counter(map(tuple, job(spark, sf001).collect()))

@@ -70,3 +70,64 @@ class Retail:
 
 def as_retail(spark: SparkSession, source) -> Retail:
     return source if isinstance(source, Retail) else Retail(spark, source)
+
+
+class PublishedStar(Retail):
+    """The star schema as last published to a warehouse, for reports that should not redo the
+    loads. Tables are read from the newest committed snapshot; broadcast bounds come from the
+    published row counts. Works with both publishing jobs' table names."""
+
+    NAMES = {
+        "orders": ("orders", "orders_table"),
+        "users": ("users", "dim_users"),
+        "cards": ("cards", "dim_card_details"),
+        "stores": ("stores", "dim_store_details"),
+        "products": ("products", "dim_products"),
+        "date_times": ("date_times", "dim_date_times"),
+    }
+    RAW_FOR = {"stores": "store_responses", "products": "product_rows"}
+
+    def __init__(self, spark: SparkSession, warehouse_root: str, source_dir: str | None = None):
+        super().__init__(spark, source_dir or warehouse_root)
+        from tillroll.sources.warehouse import Warehouse
+        self.warehouse = Warehouse(spark, warehouse_root)
+
+    def _published(self, table: str) -> DataFrame:
+        for name in self.NAMES[table]:
+            df = self.warehouse.table(name)
+            if df is not None:
+                return df
+        raise ValueError(f"no published {table} table under {self.warehouse.root}")
+
+    @cached_property
+    def orders(self) -> DataFrame:
+        return self._published("orders")
+
+    @cached_property
+    def users(self) -> DataFrame:
+        return self._published("users")
+
+    @cached_property
+    def cards(self) -> DataFrame:
+        return self._published("cards")
+
+    @cached_property
+    def stores(self) -> DataFrame:
+        return self._published("stores")
+
+    @cached_property
+    def products(self) -> DataFrame:
+        return self._published("products")
+
+    @cached_property
+    def date_times(self) -> DataFrame:
+        return self._published("date_times")
+
+    def row_bound(self, name: str) -> int:
+        """Rows of the published table standing in for raw source ``name``."""
+        table = next((t for t, raw in self.RAW_FOR.items() if raw == name), None)
+        if table is None:
+            return super().row_bound(name)
+        if name not in self._bounds:
+            self._bounds[name] = self._published(table).count()
+        return self._bounds[name]
