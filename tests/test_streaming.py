@@ -85,3 +85,13 @@ def test_late_watermark_stream_runs(spark, sf001, tmp_path):
     got = jobs.stream_late_watermark(spark, sf001, "2 hours", str(tmp_path / "ck"),
                                      str(tmp_path / "o"))
     assert got.where(F.col("sales") <= 0).count() == 0
+
+
+def test_stream_reads_directory_tables(spark, sf001, tmp_path):
+    # The same pages stored the way Spark writes tables: a directory of part files.
+    folder = tmp_path / "landing"
+    Retail(spark, sf001).raw("card_pages").repartition(3).write.parquet(
+        str(folder / "card_pages.parquet"))
+    got = jobs.stream_card_page_ingest(spark, str(folder), str(tmp_path / "ck"),
+                                       str(tmp_path / "o"))
+    assert rows(got) == rows(star.parse_card_pages(spark, sf001))

@@ -26,11 +26,20 @@ from tillroll.sources.paged import parse_card_pages
 
 def read_table_stream(spark: SparkSession, folder: str, name: str,
                       files_per_batch: int = 1) -> DataFrame:
-    """Stream the Parquet files of table ``name`` (``<name>.parquet``) landing in ``folder``."""
-    return (spark.readStream.schema(RAW_SCHEMAS[name])
-            .option("pathGlobFilter", f"{name}.parquet")
-            .option("maxFilesPerTrigger", files_per_batch)
-            .parquet(folder))
+    """Stream the Parquet files of table ``name`` under ``folder``.
+
+    A table stored as a directory (``<name>.parquet/part-*``) is streamed as that directory,
+    picking up new part files as they land; a table stored as one file is picked out of
+    ``folder`` by name.
+    """
+    path = f"{folder.rstrip('/')}/{name}.parquet"
+    files = spark.read.schema(RAW_SCHEMAS[name]).parquet(path).inputFiles()
+    single_file = len(files) == 1 and files[0].rstrip("/").endswith(f"/{name}.parquet")
+    reader = (spark.readStream.schema(RAW_SCHEMAS[name])
+              .option("maxFilesPerTrigger", files_per_batch))
+    if single_file:
+        return reader.option("pathGlobFilter", f"{name}.parquet").parquet(folder)
+    return reader.parquet(path)
 
 
 def _overwrite(path: str):
