@@ -33,24 +33,34 @@ def build_session(master: str | None = None, app_name: str = "tillroll",
     return builder.getOrCreate()
 
 
+def _context(spark: SparkSession):
+    """The SparkContext of a classic session; None for sessions without one (Spark Connect)."""
+    try:
+        return spark.sparkContext
+    except Exception:
+        return None
+
+
 def checkpoint_root(spark: SparkSession) -> str:
     """The shared folder for checkpoints and intermediate tables.
 
     Read from ``spark.checkpoint.dir``. Only a local-mode session without it gets a private
     folder, which is then also registered as the session's checkpoint directory.
     """
+    sc = _context(spark)
     root = spark.conf.get("spark.checkpoint.dir", None)
-    if not root:
-        root = spark.sparkContext.getCheckpointDir()
+    if not root and sc is not None:
+        root = sc.getCheckpointDir()
     if root:
-        spark.sparkContext.setCheckpointDir(root)
+        if sc is not None and sc.getCheckpointDir() is None:
+            sc.setCheckpointDir(root)
         return root.rstrip("/")
-    master = spark.sparkContext.master or ""
+    master = (sc.master if sc is not None else "") or ""
     if not master.startswith("local"):
         raise RuntimeError("set spark.checkpoint.dir to a folder every executor can reach")
     root = tempfile.mkdtemp(prefix="tillroll-")
     spark.conf.set("spark.checkpoint.dir", root)
-    spark.sparkContext.setCheckpointDir(root)
+    sc.setCheckpointDir(root)
     return root
 
 
