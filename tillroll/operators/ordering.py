@@ -12,17 +12,26 @@ every recomputation, so a retried task after an executor loss reproduces its row
 
 from __future__ import annotations
 
+import math
+
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 POSITION_BITS = 33
+ROWS_PER_BLOCK = 1_000_000
 
 
 def _blocks(df: DataFrame, keys: list[str], partitions: int | None) -> DataFrame:
-    """``df`` sorted into contiguous key ranges with ``_block`` and ``_pos`` columns."""
-    n = partitions or int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    """``df`` sorted into contiguous key ranges with ``_block`` and ``_pos`` columns.
+
+    Without ``partitions``, blocks of about a million rows each are made from a row count, so
+    a small input stays one block (no sampling pass) and a large one is spread as far as its
+    size asks.
+    """
+    if partitions is None:
+        partitions = max(1, math.ceil(df.count() / ROWS_PER_BLOCK))
     mid = F.monotonically_increasing_id()
-    return (df.repartitionByRange(max(1, n), *keys).sortWithinPartitions(*keys)
+    return (df.repartitionByRange(max(1, partitions), *keys).sortWithinPartitions(*keys)
             .withColumn("_mid", mid)
             .withColumn("_block", F.shiftright(F.col("_mid"), POSITION_BITS))
             .withColumn("_pos", F.col("_mid").bitwiseAND((1 << POSITION_BITS) - 1))
