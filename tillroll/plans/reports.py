@@ -597,12 +597,13 @@ def _mean_gap_by_year(timed: DataFrame) -> DataFrame:
     When every year text's sales form one contiguous run in time, its gaps telescope: their sum
     is the year's latest time minus the latest time before the year (or minus its own earliest
     time for the first year, which has one gap fewer), so only one summary row per year is
-    ordered. A one-row check on that summary confirms the runs do not overlap; if they do (two
-    texts for one calendar year), the gaps are taken from an ordered pass instead.
+    ordered. The summary is kept in memory (one pass over the sales; a lost copy is recomputed),
+    then a one-row check on it confirms the runs do not overlap; if they do (two texts for one calendar year), the gaps are
+    taken from an ordered pass instead.
     """
     per_year = timed.groupBy("year").agg(
         F.min(SALE_TIME).alias("_lo"), F.max(SALE_TIME).alias("_hi"),
-        F.sum("_w").alias("_n"))
+        F.sum("_w").alias("_n")).persist()
     w = Window.orderBy("_lo", "year")
     prev_hi = F.lag("_hi").over(w)
     overlapping = per_year.select(prev_hi.alias("_prev_hi"), "_lo").where(

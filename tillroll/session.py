@@ -67,3 +67,4 @@ def checkpoint_root(spark: SparkSession) -> str:
 def scratch_path(spark: SparkSession, purpose: str) -> str:
     """A fresh, never reused folder path under the shared checkpoint folder."""
     return f"{checkpoint_root(spark)}/{purpose}/{uuid.uuid4().hex}"
+
