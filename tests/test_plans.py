@@ -30,6 +30,10 @@ JOBS = {
 
 
 def children(node):
+    if node.nodeName() == "InMemoryTableScan":
+        return [node.relation().cachedPlan()]
+    if node.nodeName() == "AdaptiveSparkPlan":
+        return [node.inputPlan()]
     seq = node.children()
     return [seq.apply(i) for i in range(seq.size())]
 
