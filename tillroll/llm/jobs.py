@@ -8,7 +8,9 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tillroll.llm import exact_dedup, url_rules
+from tillroll.llm import exact_dedup, packing, token_lengths, url_rules
+from tillroll.llm.encoding import default_tokenizer
+from tillroll.llm.storage import saved
 
 SITE_RULES = (
     url_rules.site_rule("com/", "allow"),
@@ -40,3 +42,14 @@ def url_verdicts(spark: SparkSession, source_dir: str) -> DataFrame:
     by_site = F.col("rule").isin(*(r.name for r in SITE_RULES))
     return judged.select("page_id", "host", "path", F.when(by_site, F.col("rule")).alias("rule"),
                          "verdict", F.when(~by_site, F.col("rule")).alias("word"))
+
+
+def context_limits(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Documents and tokens that every possible context limit keeps."""
+    lengths = token_lengths.length_histogram(_table(spark, source_dir, "documents"), default_tokenizer())
+    return token_lengths.limit_table(saved(lengths, "token-lengths"))
+
+
+def packed_sequences(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Every document's pieces in sequences of 1,024 tokens."""
+    return packing.pack(_table(spark, source_dir, "documents"), default_tokenizer())
