@@ -8,7 +8,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tillroll.llm import exact_dedup, packing, token_lengths, url_rules
+from tillroll.llm import bit_search, exact_dedup, packing, source_mix, token_lengths, url_rules
 from tillroll.llm.encoding import default_tokenizer
 from tillroll.llm.storage import saved
 
@@ -53,3 +53,25 @@ def context_limits(spark: SparkSession, source_dir: str) -> DataFrame:
 def packed_sequences(spark: SparkSession, source_dir: str) -> DataFrame:
     """Every document's pieces in sequences of 1,024 tokens."""
     return packing.pack(_table(spark, source_dir, "documents"), default_tokenizer())
+
+
+def rising_weights(sources: list[str | None]) -> list[int]:
+    """1, 2, 3, and again from 1, in the order of the sources."""
+    return [i % 3 + 1 for i in range(len(sources))]
+
+
+def source_mix_words(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Words that a weighted mix of all sources takes from every document."""
+    docs = _table(spark, source_dir, "documents")
+    chosen, sources = source_mix.mix(source_mix.measured(docs, F.array("source")), rising_weights)
+    quotas = spark.createDataFrame([(s, *n) for s, n in sources.items()],
+                                   "source string, source_size long, target double")
+    quotas = quotas.select(F.to_json(F.array("source")).alias("sources"), "source_size", "target")
+    return chosen.join(F.broadcast(quotas), "sources").select(
+        F.col("id").alias("doc_id"), "size", "source_size", "target",
+        (F.col("size") * F.col("copies")).alias("taken"))
+
+
+def nearest_vectors(spark: SparkSession, source_dir: str) -> DataFrame:
+    """The ten vectors closest to every hundredth one."""
+    return bit_search.top_products(_table(spark, source_dir, "embeddings"), F.col("vec_id") % 100 == 0)
