@@ -5,10 +5,10 @@ Each is a function of ``(spark, source_dir)``; the folder holds the tables as ``
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tillroll.llm import bit_search, exact_dedup, packing, source_mix, token_lengths, url_rules
+from tillroll.llm import bit_search, exact_dedup, packing, source_mix, token_lengths, toxicity, url_rules
 from tillroll.llm.encoding import default_tokenizer
 from tillroll.llm.storage import saved
 
@@ -75,3 +75,17 @@ def source_mix_words(spark: SparkSession, source_dir: str) -> DataFrame:
 def nearest_vectors(spark: SparkSession, source_dir: str) -> DataFrame:
     """The ten vectors closest to every hundredth one."""
     return bit_search.top_products(_table(spark, source_dir, "embeddings"), F.col("vec_id") % 100 == 0)
+
+
+def _fold(doc_id: str) -> Column:
+    return F.crc32(F.col(doc_id).cast("string")) % 5
+
+
+def toxicity_scores(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Every document's toxicity, learned from the labelled ones outside the held-out fifth."""
+    docs = _table(spark, source_dir, "documents").select("doc_id", "text")
+    labels = _table(spark, source_dir, "labels").select("doc_id", F.col("toxic").alias("label"))
+    model = toxicity.fit(docs, labels.where(_fold("doc_id") != 0))
+    return model.score(docs).select("row.doc_id", "score").select(
+        "doc_id", (_fold("doc_id") == 0).alias("held_out"), "score",
+        (F.col("score") >= 0.5).cast("int").alias("predicted"))
