@@ -8,7 +8,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tillroll.llm import bit_search, exact_dedup, packing, source_mix, token_lengths, toxicity, url_rules
+from tillroll.llm import bit_search, exact_dedup, interpolated_lm, packing, source_mix, token_lengths, toxicity, url_rules
 from tillroll.llm.encoding import default_tokenizer
 from tillroll.llm.storage import saved
 
@@ -89,3 +89,9 @@ def toxicity_scores(spark: SparkSession, source_dir: str) -> DataFrame:
     return model.score(docs).select("row.doc_id", "score").select(
         "doc_id", (_fold("doc_id") == 0).alias("held_out"), "score",
         (F.col("score") >= 0.5).cast("int").alias("predicted"))
+
+
+def text_likelihoods(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Every document's log-probability, learned from all but one fifth of them."""
+    scores = interpolated_lm.score_texts(_table(spark, source_dir, "documents"), _fold("doc_id") != 1)
+    return scores.withColumn("held_out", _fold("doc_id") == 1)
