@@ -8,7 +8,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tillroll.llm import bit_search, exact_dedup, interpolated_lm, packing, source_mix, token_lengths, toxicity, url_rules
+from tillroll.llm import bit_search, exact_dedup, interpolated_lm, near_copies, packing, source_mix, token_lengths, toxicity, url_rules
 from tillroll.llm.encoding import default_tokenizer
 from tillroll.llm.storage import saved
 
@@ -95,3 +95,8 @@ def text_likelihoods(spark: SparkSession, source_dir: str) -> DataFrame:
     """Every document's log-probability, learned from all but one fifth of them."""
     scores = interpolated_lm.score_texts(_table(spark, source_dir, "documents"), _fold("doc_id") != 1)
     return scores.withColumn("held_out", _fold("doc_id") == 1)
+
+
+def similar_documents(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Every document's group of near copies and the number of its links."""
+    return near_copies.near_copies(_table(spark, source_dir, "documents"))
