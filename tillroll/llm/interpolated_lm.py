@@ -18,19 +18,19 @@ from collections.abc import Iterator
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-import xxhash
 from pyspark import TaskContext
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tillroll.llm.storage import saved
+from tillroll.llm.words import END, hashed_words
 
-BLOCK_TOKENS = 4_000_000
-ENTRIES_PER_BUCKET = 1_500_000
+BLOCK_TOKENS = 1_000_000
+ENTRIES_PER_BUCKET = 1_000_000
+TEXTS_AT_ONCE = 500
 DELETED_SHARE = 10  # one in so many training texts only serves to learn the weights
 COUNTED, DELETED, OTHER = 0, 1, 2  # what a text is used for
 WORD, PAIR = 1, 2
-END = np.uint64(xxhash.xxh64_intdigest(b""))  # stands after each text, and before its first word
 ROUNDS = 60
 
 
@@ -44,20 +44,6 @@ def from_bytes(data: bytes, kind: type) -> np.ndarray:
     return np.ascontiguousarray(np.frombuffer(data, np.uint8).reshape(size, -1).T).view(kind).ravel()
 
 
-def hashed_words(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
-    """Hashes of the lower-cased words of all texts, each text closed by END, and their numbers."""
-    split = pc.ascii_split_whitespace(pc.ascii_lower(pc.fill_null(texts.cast(pa.large_string()), "")))
-    words = split.flatten()
-    text_of = np.repeat(np.arange(len(texts)), pc.list_value_length(split).to_numpy(zero_copy_only=False))
-    full = pc.binary_length(words).to_numpy(zero_copy_only=False) > 0  # blanks at either end leave ""
-    distinct = words.dictionary_encode()
-    hashes = np.fromiter(map(xxhash.xxh64_intdigest, distinct.dictionary.to_pylist()), np.uint64,
-                         len(distinct.dictionary))
-    sizes = np.bincount(text_of[full], minlength=len(texts))
-    tokens = np.insert(hashes[distinct.indices.to_numpy()][full], np.cumsum(sizes), END)
-    return tokens, sizes + 1
-
-
 def _blocks(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """Blocks of documents with the same use, from batches of id, text and use."""
     open_ = {use: [] for use in (COUNTED, DELETED, OTHER)}
@@ -78,7 +64,8 @@ def _blocks(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             pa.array([to_bytes(words[by_count])], pa.binary()), pa.array([to_bytes(rank[codes])], pa.binary()),
         ], ["block", "use", "tokens", "ids", "sizes", "words", "codes"])
 
-    for batch in batches:
+    parts = (batch.slice(i, TEXTS_AT_ONCE) for batch in batches for i in range(0, len(batch), TEXTS_AT_ONCE))
+    for batch in parts:
         uses = batch.column(2).to_numpy()
         for use in open_:
             mine = batch.filter(pa.array(uses == use))
