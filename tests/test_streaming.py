@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from tillroll.plans import reports, star
 from tillroll.plans.tables import Retail
+from tillroll.sources.warehouse import Warehouse
 from tillroll.streaming import jobs
 
 
@@ -34,7 +35,7 @@ def test_restart_with_new_files_counts_each_row_once(spark, sf001, tmp_path):
 
     def run():
         q = (agg.writeStream.outputMode("complete").option("checkpointLocation", ck)
-             .foreachBatch(jobs._overwrite(out)).trigger(availableNow=True).start())
+             .foreachBatch(jobs._replace(spark, out)).trigger(availableNow=True).start())
         q.awaitTermination()
 
     for src, name in ((tmp_path / "part1", "a"), (tmp_path / "part2", "b")):
@@ -44,7 +45,7 @@ def test_restart_with_new_files_counts_each_row_once(spark, sf001, tmp_path):
         run()
     run()
     cols = ["store_code", "number_of_sales", "units", "revenue"]
-    assert rows(spark.read.parquet(out), cols) == rows(reports.revenue_by_store(spark, sf001), cols)
+    assert rows(Warehouse(spark, out).table("result"), cols) == rows(reports.revenue_by_store(spark, sf001), cols)
 
 
 def test_dedup_stream(spark, odd_dir, tmp_path):

@@ -38,13 +38,15 @@ def weight_kilograms(c: Column) -> Column:
     count_text = F.regexp_extract(c, WEIGHT_PATTERN, 1)
     amount_text = F.regexp_extract(c, WEIGHT_PATTERN, 2)
     unit = F.regexp_extract(c, WEIGHT_PATTERN, 3)
-    count = F.when(count_text == "", F.lit(1)).otherwise(count_text.try_cast("decimal(9,0)"))
-    amount = amount_text.try_cast("decimal(20,6)")
     factor = F.lit("1").cast("decimal(8,7)")
     for u, f in KILOGRAMS_PER_UNIT.items():
         factor = F.when(unit == u, F.lit(f).cast("decimal(8,7)")).otherwise(factor)
-    kg = F.round(count.cast("decimal(9,0)") * amount * factor, 2)
-    return F.when(c.rlike(WEIGHT_PATTERN), kg.cast("double"))
+    count = F.when(count_text == "", F.lit("1")).otherwise(count_text)
+    exact = F.round(count.try_cast("decimal(9,0)") * amount_text.try_cast("decimal(20,6)") * factor, 2)
+    # Numbers too long or too fine for exact decimals: a double's precision is all there is to keep.
+    long = (F.length(count) > 9) | (F.length(amount_text) > 14) | amount_text.rlike(r"\.[0-9]{7}")
+    rough = F.round(count.cast("double") * amount_text.cast("double") * factor.cast("double"), 2)
+    return F.when(c.rlike(WEIGHT_PATTERN), F.when(long, rough).otherwise(exact.cast("double")))
 
 
 def weight_class(kg: Column) -> Column:
@@ -71,10 +73,22 @@ def money_total(c: Column) -> Column:
     return F.round(c, 2).cast(MONEY_TOTAL)
 
 
+def rounded_ratio(part: Column, whole: Column, times: int = 1, places: int = 2) -> Column:
+    """``times * part / whole`` rounded once, half away from zero; NULL when ``whole`` is 0.
+
+    Both sides may have up to 2 places. Whole-number division keeps every digit that decides the
+    rounding, which decimal division would round away first.
+    """
+    a = (part.cast("decimal(36,2)") * 100).cast("decimal(38,0)") * F.lit(2 * times * 10**places).cast("decimal(12,0)")
+    b = (whole.cast("decimal(36,2)") * 100).cast("decimal(38,0)")
+    size = F.call_function("div", F.abs(a).cast("decimal(38,0)") + F.abs(b), 2 * F.abs(b))
+    sign = F.when((a < 0) != (b < 0), -1).otherwise(1)
+    return F.when(b != 0, (sign * size).cast("decimal(38,0)") / F.lit(10**places).cast("decimal(12,0)")).cast(MONEY_TOTAL)
+
+
 def share_in_whole_percent(part: Column, total: Column) -> Column:
     """``part / total`` rounded half up to 2 places, times 100 (a share in whole percent)."""
-    ratio = part.cast("decimal(38,0)") / total.cast("decimal(38,0)")
-    return (F.round(ratio, 2) * 100).cast(MONEY_TOTAL)
+    return rounded_ratio(part, total, 100, 0)
 
 
 def sales_channel(store_type: Column) -> Column:

@@ -50,11 +50,6 @@ def map_whole_values(c: Column, mapping: dict) -> Column:
     return c if out is None else out.otherwise(c)
 
 
-def mask_outside(c: Column, allowed) -> Column:
-    """Keep the value when it is one of ``allowed``, else NULL."""
-    return F.when(c.isin(list(allowed)), c)
-
-
 def bounded_text(c: Column, max_chars: int) -> Column:
     """The text when it has at most ``max_chars`` characters, else NULL (never truncated)."""
     return F.when(F.length(c) <= max_chars, c)
@@ -66,5 +61,5 @@ def merge_text(a: Column, b: Column) -> Column:
 
 
 def fold_for_matching(c: Column) -> Column:
-    """Trim Unicode white space and lower-case, for fuzzy identity matching of names and e-mail."""
-    return F.lower(F.regexp_replace(c, r"(?U)^\s+|\s+$", ""))
+    """Trim Unicode white space and fold case (``ß`` matches ``SS``), to match names and e-mail."""
+    return F.lower(F.upper(F.regexp_replace(c, r"(?U)^\s+|\s+$", "")))

@@ -11,26 +11,38 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tillroll.functions.numbers import line_revenue, money_total
+from tillroll.functions.numbers import money_total
 
 N, UNITS, REV = "_n", "_units", "_rev"
-
-
-def priced_lines(fact: DataFrame, products: DataFrame, how: str = "left") -> DataFrame:
-    """Fact rows with ``product_price`` of the matching product (``how`` join on the code)."""
-    prices = products.select("product_code", "product_price")
-    return fact.join(prices, "product_code", how)
-
-
-def partial_measures(lines: DataFrame, keys: list) -> DataFrame:
-    """Rows, units and exact revenue per ``keys`` of priced sale lines."""
-    q = F.col("product_quantity")
-    price = F.col("product_price") if "product_price" in lines.columns else F.lit(None)
-    return lines.groupBy(*keys).agg(
-        F.count(F.lit(1)).alias(N),
-        F.sum(q).alias(UNITS),
-        F.sum(line_revenue(q, price)).alias(REV),
-    )
+FACTS, FACT_UNITS = "_facts", "_fact_units"
+
+
+def partial_measures(fact: DataFrame, keys: list) -> DataFrame:
+    """Rows and units per ``keys``."""
+    return fact.groupBy(*keys).agg(F.count(F.lit(1)).alias(N), F.sum("product_quantity").alias(UNITS))
+
+
+def priced_measures(fact: DataFrame, products: DataFrame, keys: list, how: str = "left",
+                    keep: dict | None = None) -> DataFrame:
+    """Rows, units and exact revenue per ``keys`` of ``fact`` joined to ``products``.
+
+    Sales are summed per key and product before they meet a price. A product code in several rows
+    of ``products`` counts a sale once for each of them in the rows and units, as a join does;
+    ``_facts`` and ``_fact_units`` count every sale once. ``keep`` names columns of ``fact`` to
+    carry along, with the aggregate (such as ``F.min``) that combines them.
+    """
+    keep = keep or {}
+    per_product = fact.groupBy(*dict.fromkeys([*keys, "product_code"])).agg(
+        F.count(F.lit(1)).alias(FACTS), F.sum("product_quantity").alias(FACT_UNITS),
+        *(combine(c).alias(c) for c, combine in keep.items()))
+    prices = products.groupBy("product_code").agg(
+        F.sum("product_price").alias("_price"), F.count(F.lit(1)).alias("_matches"))
+    times = F.coalesce("_matches", F.lit(1))
+    return per_product.join(prices, "product_code", how).groupBy(*keys).agg(
+        F.sum(F.col(FACTS) * times).alias(N), F.sum(F.col(FACT_UNITS) * times).alias(UNITS),
+        F.sum(F.col(FACT_UNITS).cast("decimal(19,0)") * F.col("_price").cast("decimal(18,2)")).alias(REV),
+        F.sum(FACTS).alias(FACTS), F.sum(FACT_UNITS).alias(FACT_UNITS),
+        *(combine(c).alias(c) for c, combine in keep.items()))
 
 
 def rollup(df: DataFrame, keys: list, sales: str | None = "number_of_sales",

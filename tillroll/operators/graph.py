@@ -14,6 +14,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tillroll.session import checkpoint_root
+
 
 def _symmetric(pairs: DataFrame) -> DataFrame:
     """Both directions of each (a, b) pair with a != b, once each."""
@@ -51,25 +53,21 @@ def _is_star_forest(edges: DataFrame) -> bool:
     return crowded.unionByName(not_smallest).limit(1).count() == 0
 
 
-def bipartite_components(edges: DataFrame, node: str, link: str,
-                         max_rounds: int = 200) -> DataFrame:
+def bipartite_components(edges: DataFrame, node: str, link: str) -> DataFrame:
     """Map each ``node`` of ``edges`` to the smallest ``node`` of its connected component.
 
     Two nodes are connected when they share a ``link`` value, directly or through other nodes.
     Returns columns ``node`` and ``component``; every node of the input appears once.
     """
+    checkpoint_root(edges.sparkSession)
     e = edges.select(F.col(node).alias("n"), F.col(link).alias("k")).where(
         F.col("n").isNotNull() & F.col("k").isNotNull()).distinct().checkpoint()
     nodes = e.select("n").distinct()
     centres = e.groupBy("k").agg(F.min("n").alias("c"))
     graph = _symmetric(e.join(centres, "k").select(F.col("n").alias("a"), F.col("c").alias("b")))
     graph = graph.checkpoint()
-    rounds = 0
     while not _is_star_forest(graph):
-        if rounds == max_rounds:
-            raise RuntimeError(f"components did not converge in {max_rounds} rounds")
         graph = _small_star(_large_star(graph)).checkpoint()
-        rounds += 1
     low = graph.groupBy("src").agg(F.min("dst").alias("m"))
     comp = nodes.join(low, nodes["n"] == low["src"], "left").select(
         F.col("n").alias(node),

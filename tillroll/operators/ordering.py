@@ -5,9 +5,8 @@ key (Spark samples the bounds and places rows by binary search) and sorted withi
 ``monotonically_increasing_id`` then gives each row its block and its position inside the block
 (the block id sits in the upper bits, the position in the lower 33). A tiny per-block summary -
 row counts, sums or last values, one row per block - is combined in a window over the blocks
-and broadcast back to stitch the blocks together. Both uses of the ordered blocks come from the
-same range exchange in one plan, and with unique keys the order inside a block is the same on
-every recomputation, so a retried task after an executor loss reproduces its rows exactly.
+and broadcast back to stitch the blocks together. The ordered blocks are checkpointed first: their
+bounds come from a sample, so a second computation could cut the rows into other blocks.
 """
 
 from __future__ import annotations
@@ -17,6 +16,8 @@ import math
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from tillroll.session import checkpoint_root
+
 POSITION_BITS = 33
 ROWS_PER_BLOCK = 1_000_000
 
@@ -30,12 +31,13 @@ def _blocks(df: DataFrame, keys: list[str], partitions: int | None) -> DataFrame
     """
     if partitions is None:
         partitions = max(1, math.ceil(df.count() / ROWS_PER_BLOCK))
+    checkpoint_root(df.sparkSession)
     mid = F.monotonically_increasing_id()
     return (df.repartitionByRange(max(1, partitions), *keys).sortWithinPartitions(*keys)
             .withColumn("_mid", mid)
             .withColumn("_block", F.shiftright(F.col("_mid"), POSITION_BITS))
             .withColumn("_pos", F.col("_mid").bitwiseAND((1 << POSITION_BITS) - 1))
-            .drop("_mid"))
+            .drop("_mid").checkpoint())
 
 
 def _before(order_col: str) -> Window:

@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillroll.functions import fold_for_matching, money_total
-from tillroll.operators.aggregates import partial_measures, priced_lines, rollup
+from tillroll.operators.aggregates import priced_measures, rollup
 from tillroll.operators.geo import haversine_km, nearest_neighbours, unit_vector
 from tillroll.operators.graph import bipartite_components
 from tillroll.plans.reports import with_sale_time
@@ -35,7 +35,7 @@ def approx_quantity_quantiles(spark: SparkSession, source, accuracy: int = 10000
     """
     t = as_retail(spark, source)
     j = (t.orders.where(F.col("product_quantity").isNotNull()).select("store_code", "product_quantity")
-         .join(t.stores_for_join().select("store_code", "store_type"), "store_code"))
+         .join(t.stores.select("store_code", "store_type"), "store_code"))
     q = F.percentile_approx("product_quantity", [0.5, 0.9, 0.99], accuracy)
     out = j.groupBy("store_type").agg(F.count(F.lit(1)).alias("n"), q.alias("_q"))
     return out.select("store_type", "n", *[F.col("_q")[i].cast("bigint").alias(name)
@@ -67,10 +67,11 @@ def shared_card_user_groups(spark: SparkSession, source) -> DataFrame:
     o = as_retail(spark, source).orders
     edges = (o.where(F.col("user_uuid").isNotNull() & F.col("card_number").isNotNull())
              .select("user_uuid", "card_number").distinct())
-    comp = bipartite_components(edges, "user_uuid", "card_number")
+    comp = bipartite_components(edges, "user_uuid", "card_number").checkpoint()
     sizes = comp.groupBy("component").agg(F.count(F.lit(1)).alias("group_size"))
-    cards = (edges.join(comp, "user_uuid").groupBy("component")
-             .agg(F.countDistinct("card_number").alias("cards")))
+    # All users of a card are in one group, so the card counts once, through its smallest user.
+    owners = edges.groupBy("card_number").agg(F.min("user_uuid").alias("user_uuid"))
+    cards = owners.join(comp, "user_uuid").groupBy("component").agg(F.count(F.lit(1)).alias("cards"))
     return comp.join(sizes, "component").join(cards, "component").select(
         "user_uuid", F.col("component").alias("group_id"), "group_size", "cards")
 
@@ -194,13 +195,11 @@ def monthly_revenue_forecast(spark: SparkSession, source, horizon: int = 3) -> D
     with sales; the fit needs only five sums per country.
     """
     t = as_retail(spark, source)
-    per = partial_measures(priced_lines(t.orders, t.products_for_join()), ["date_uuid", "store_code"])
-    per = per.join(t.stores_for_join().select("store_code", "country_code"), "store_code")
-    dates = with_sale_time(t.date_times).select("date_uuid", "sale_date").where(
-        F.col("sale_date").isNotNull())
-    monthly = rollup(per.join(dates, "date_uuid").withColumn(
-        "m", F.year("sale_date") * 12 + F.month("sale_date") - 1), ["country_code", "m"],
-        sales=None, units=None)
+    dates = with_sale_time(t.date_times).where(F.col("sale_date").isNotNull()).select(
+        "date_uuid", (F.year("sale_date") * 12 + F.month("sale_date") - 1).alias("m"))
+    per = priced_measures(t.orders.join(dates, "date_uuid"), t.products, ["store_code", "m"])
+    per = per.join(t.stores.select("store_code", "country_code"), "store_code")
+    monthly = rollup(per, ["country_code", "m"], sales=None, units=None)
     y = F.coalesce(F.col("revenue"), F.lit(0)).cast("double")
     x = F.col("m").cast("double")
     fit = monthly.groupBy("country_code").agg(

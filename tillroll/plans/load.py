@@ -115,15 +115,19 @@ def load_users(user_rows: DataFrame) -> DataFrame:
 
 # -- cards ----------------------------------------------------------------------------------
 
-def card_lines(card_pages: DataFrame) -> DataFrame:
-    """Well-formed card lines of all pages, numbered 0..n-1 by document, page and line."""
+LINE = ["doc_name", "page_number", "line_number"]
+
+
+def card_lines(card_pages: DataFrame, numbered: bool = True) -> DataFrame:
+    """Well-formed card lines of all pages, with an ``index`` in the order of document, page and
+    line: 0 to n-1 when ``numbered``, else those three values themselves."""
     lines = parse_card_pages(card_pages).where(F.col("well_formed"))
-    return dense_row_index(lines, ["doc_name", "page_number", "line_number"], "index")
+    return dense_row_index(lines, LINE, "index") if numbered else lines.withColumn("index", F.struct(*LINE))
 
 
-def cards_with_flags(card_pages: DataFrame) -> DataFrame:
+def cards_with_flags(card_pages: DataFrame, numbered: bool = True) -> DataFrame:
     """Cards from the document lines: copies dropped before ``?`` is removed, then validated."""
-    lines = card_lines(card_pages)
+    lines = card_lines(card_pages, numbered)
     firsts = lines.groupBy(*CARD_FIELDS).agg(F.min("index").alias("index"))
     complete = firsts.where((F.col("card_number") != "NULL")
                             & F.col("card_number").isNotNull()

@@ -5,8 +5,8 @@ Every report takes ``(spark, source)`` where ``source`` is the folder of raw sou
 
 Revenue of a set of sales is the exact decimal sum of quantity times the product's price,
 skipping sales where either is unknown, rounded to 2 places, NULL when nothing was summed.
-The fact is pre-aggregated by the keys a report joins on before any dimension join, so the
-joins and the final grouping see one row per key, not one per sale.
+Sales are summed per key and product before they meet prices and stores, so those joins and the
+final grouping see one row per key, not one per sale.
 """
 
 from __future__ import annotations
@@ -15,9 +15,11 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tillroll.functions import (calendar_date, format_gap, micros_between, micros_to_interval,
-                                money_total, sale_timestamp, sales_channel, seconds_of_day,
-                                share_in_whole_percent)
-from tillroll.operators.aggregates import N, REV, UNITS, partial_measures, priced_lines, rollup
+                                money_total, rounded_ratio, sale_timestamp, sales_channel,
+                                seconds_of_day, share_in_whole_percent)
+from tillroll.operators.aggregates import (FACT_UNITS, FACTS, N, REV, UNITS, partial_measures,
+                                           priced_measures, rollup)
+from tillroll.operators.ordering import previous_value, running_total
 from tillroll.plans.tables import Retail, as_retail
 
 SALE_TIME = "sale_time"
@@ -31,8 +33,8 @@ def with_sale_time(date_times: DataFrame) -> DataFrame:
     })
 
 
-def _lines(t: Retail, how: str = "left") -> DataFrame:
-    return priced_lines(t.orders, t.products_for_join(), how)
+def _measures(t: Retail, keys: list, how: str = "left") -> DataFrame:
+    return priced_measures(t.orders, t.products, keys, how)
 
 
 def _top(df: DataFrame, order, k: int | None) -> DataFrame:
@@ -78,7 +80,7 @@ def sales_by_channel(spark: SparkSession, source) -> DataFrame:
     """Sales and units online (``WEB``) and ``offline``; unknown stores count as offline."""
     t = as_retail(spark, source)
     per_store = partial_measures(t.orders, ["store_code"])
-    joined = per_store.join(t.stores_for_join().select("store_code", "store_type"),
+    joined = per_store.join(t.stores.select("store_code", "store_type"),
                             "store_code", "left")
     out = rollup(joined.withColumn("location", sales_channel(F.col("store_type"))), ["location"],
                  units="product_quantity_count", revenue=None)
@@ -107,9 +109,9 @@ def sales_by_web_code(spark: SparkSession, source, web_code: str | None = None)
 def sales_by_store_type(spark: SparkSession, source) -> DataFrame:
     """Revenue per store type and its share of all sales rows in whole percent."""
     t = as_retail(spark, source)
-    per_store = partial_measures(_lines(t), ["store_code"])
-    all_rows = per_store.agg(F.sum(N)).scalar()
-    joined = per_store.join(t.stores_for_join().select("store_code", "store_type"),
+    per_store = _measures(t, ["store_code"])
+    all_rows = t.orders.agg(F.count(F.lit(1))).scalar()
+    joined = per_store.join(t.stores.select("store_code", "store_type"),
                             "store_code", "left")
     out = rollup(joined, ["store_type"], sales="_rows", units=None, revenue="total_sales")
     out = out.select(
@@ -121,9 +123,10 @@ def sales_by_store_type(spark: SparkSession, source) -> DataFrame:
 def country_store_sales(spark: SparkSession, source, country: str = "DE") -> DataFrame:
     """Revenue per store type within one country, smallest first."""
     t = as_retail(spark, source)
-    stores = t.stores_for_join().where(F.col("country_code") == country).select(
+    stores = t.stores.where(F.col("country_code") == country).select(
         "store_code", "store_type", "country_code")
-    per_store = partial_measures(_lines(t, "inner"), ["store_code"])
+    sales = t.orders.join(stores.select("store_code"), "store_code", "left_semi")
+    per_store = priced_measures(sales, t.products, ["store_code"], "inner")
     out = rollup(per_store.join(stores, "store_code"), ["store_type", "country_code"],
                  sales=None, units=None, revenue="total_sales")
     return out.select("total_sales", "store_type", "country_code").orderBy(
@@ -134,10 +137,10 @@ def country_store_sales(spark: SparkSession, source, country: str = "DE") -> Dat
 
 def _dated(t: Retail, keys: list, how_products: str = "left", how_dates: str = "inner",
            extra_fact_keys: list | None = None) -> DataFrame:
-    """Partial measures per date_uuid (and ``extra_fact_keys``) joined to sale-time fields."""
-    per_date = partial_measures(_lines(t, how_products), ["date_uuid"] + (extra_fact_keys or []))
+    """Partial measures per sale-time fields ``keys`` (and ``extra_fact_keys``)."""
     dates = with_sale_time(t.date_times).select("date_uuid", *keys)
-    return per_date.join(dates, "date_uuid", how_dates)
+    timed = t.orders.join(dates, "date_uuid", how_dates)
+    return priced_measures(timed, t.products, keys + (extra_fact_keys or []), how_products)
 
 
 def top_sales_months(spark: SparkSession, source, k: int = 6) -> DataFrame:
@@ -203,9 +206,8 @@ def monthly_revenue_growth(spark: SparkSession, source) -> DataFrame:
     joined = months.withColumn("_next", F.col("year") * 12 + F.col("month") - 1).join(
         before, "_next", "left")
     prev = F.col("previous_revenue")
-    growth = F.when(prev != 0, F.round((F.col("revenue") - prev) * 100 / prev, 2))
-    return joined.select("year", "month", "revenue", "previous_revenue",
-                         money_total(growth).alias("growth_pct"))
+    growth = rounded_ratio(F.col("revenue") - prev, prev, 100)
+    return joined.select("year", "month", "revenue", "previous_revenue", growth.alias("growth_pct"))
 
 
 def running_revenue_by_year(spark: SparkSession, source) -> DataFrame:
@@ -223,17 +225,8 @@ def running_revenue_by_year(spark: SparkSession, source) -> DataFrame:
 
 
 def _stores_dated(t: Retail, keys: list, store_keys: list) -> DataFrame:
-    per = partial_measures(_lines(t), ["date_uuid", "store_code"])
-    per = per.join(t.stores_for_join().select("store_code", *store_keys), "store_code")
-    per = partial_rollup(per, ["date_uuid"] + store_keys)
-    dates = with_sale_time(t.date_times).select("date_uuid", *keys)
-    return per.join(dates, "date_uuid")
-
-
-def partial_rollup(df: DataFrame, keys: list) -> DataFrame:
-    """Combine partial measures to coarser ``keys`` while keeping them partial."""
-    return df.groupBy(*keys).agg(F.sum(N).alias(N), F.sum(UNITS).alias(UNITS),
-                                 F.sum(REV).alias(REV))
+    per = _dated(t, keys, extra_fact_keys=["store_code"])
+    return per.join(t.stores.select("store_code", *store_keys), "store_code")
 
 
 def revenue_by_country_month(spark: SparkSession, source) -> DataFrame:
@@ -258,12 +251,12 @@ def sales_by_store_type_and_year(spark: SparkSession, source) -> DataFrame:
 def revenue_by_store(spark: SparkSession, source) -> DataFrame:
     """Sales, units and revenue per store code of the fact, known to the stores table or not."""
     t = as_retail(spark, source)
-    return rollup(partial_measures(_lines(t), ["store_code"]), ["store_code"])
+    return rollup(_measures(t, ["store_code"]), ["store_code"])
 
 
 def _store_join(t: Retail, store_keys: list) -> DataFrame:
-    per_store = partial_measures(_lines(t), ["store_code"])
-    return per_store.join(t.stores_for_join().select("store_code", *store_keys), "store_code")
+    per_store = _measures(t, ["store_code"])
+    return per_store.join(t.stores.select("store_code", *store_keys), "store_code")
 
 
 def revenue_by_continent(spark: SparkSession, source) -> DataFrame:
@@ -285,7 +278,7 @@ def revenue_by_opening_year(spark: SparkSession, source) -> DataFrame:
 
 
 def _revenue_per_store_row(t: Retail) -> DataFrame:
-    per_code = rollup(partial_measures(_lines(t), ["store_code"]), ["store_code"],
+    per_code = rollup(_measures(t, ["store_code"]), ["store_code"],
                       sales=None, units=None)
     return t.stores.join(per_code, "store_code", "left")
 
@@ -295,18 +288,26 @@ def revenue_per_staff(spark: SparkSession, source) -> DataFrame:
     t = as_retail(spark, source)
     s = _revenue_per_store_row(t)
     staff = F.col("staff_numbers")
-    per_staff = F.when(staff != 0, F.round(F.col("revenue") / staff.cast("decimal(5,0)"), 2))
+    per_staff = rounded_ratio(F.col("revenue"), staff)
     return s.select("store_number", "store_code", "store_type", "country_code", "staff_numbers",
-                    "revenue", money_total(per_staff).alias("revenue_per_staff"))
+                    "revenue", per_staff.alias("revenue_per_staff"))
 
 
 def store_rank_within_country(spark: SparkSession, source) -> DataFrame:
     """Stores ranked by revenue within their country; equal revenue shares a rank."""
     t = as_retail(spark, source)
-    s = _revenue_per_store_row(t)
-    w = Window.partitionBy("country_code").orderBy(F.desc_nulls_last("revenue"))
-    return s.select("store_number", "store_code", "country_code", "revenue",
-                    F.rank().over(w).cast("int").alias("revenue_rank"))
+    s = _revenue_per_store_row(t).select("store_number", "store_code", "country_code", "revenue")
+    # A rank is one more than the stores before it: those of better revenue, without other
+    # countries'. One running count over all countries gives both.
+    levels = s.groupBy("country_code", "revenue").agg(F.count(F.lit(1)).alias("_stores")).withColumns({
+        "_unknown": F.col("revenue").isNull(), "_down": -F.coalesce("revenue", F.lit(0))})
+    running = running_total(levels, ["country_code", "_unknown", "_down"], "_stores", "_so_far")
+    before = F.col("_so_far") - F.col("_stores")
+    firsts = running.groupBy(F.col("country_code").alias("_country")).agg(F.min(before).alias("_others"))
+    ranks = running.join(firsts, F.col("country_code").eqNullSafe(F.col("_country"))).select(
+        "_country", F.col("revenue").alias("_revenue"), (before - F.col("_others") + 1).cast("int").alias("revenue_rank"))
+    return s.join(ranks, F.col("country_code").eqNullSafe(F.col("_country"))
+                  & F.col("revenue").eqNullSafe(F.col("_revenue"))).drop("_country", "_revenue")
 
 
 def idle_stores(spark: SparkSession, source) -> DataFrame:
@@ -322,9 +323,8 @@ def sampled_revenue_by_country(spark: SparkSession, source, fraction: float = 0.
     """Revenue per store country estimated from a seeded Bernoulli sample of sales."""
     t = as_retail(spark, source)
     sample = t.orders.sample(withReplacement=False, fraction=fraction, seed=seed)
-    lines = priced_lines(sample, t.products_for_join(), "left")
-    per_store = partial_measures(lines, ["store_code"])
-    joined = per_store.join(t.stores_for_join().select("store_code", "country_code"),
+    per_store = priced_measures(sample, t.products, ["store_code"])
+    joined = per_store.join(t.stores.select("store_code", "country_code"),
                             "store_code")
     return joined.groupBy("country_code").agg(
         F.sum(N).cast("bigint").alias("sample_rows"),
@@ -344,7 +344,7 @@ def revenue_by_category(spark: SparkSession, source) -> DataFrame:
     t = as_retail(spark, source)
     per_code = t.orders.groupBy("product_code").agg(
         F.count(F.lit(1)).alias("_rows"), F.sum("product_quantity").alias("_q"))
-    prods = t.products_for_join().select("product_code", "category", "product_price")
+    prods = t.products.select("product_code", "category", "product_price")
     j = per_code.join(prods, "product_code").withColumns({
         N: F.col("_rows"), UNITS: F.col("_q"),
         REV: F.col("_q").cast("decimal(38,2)") * F.col("product_price")})
@@ -357,7 +357,7 @@ def revenue_by_weight_class(spark: SparkSession, source) -> DataFrame:
     t = as_retail(spark, source)
     per_code = t.orders.groupBy("product_code").agg(
         F.count(F.lit(1)).alias("_rows"), F.sum("product_quantity").alias("_q"))
-    prods = t.products_for_join().select("product_code", "weight_class", "weight", "product_price")
+    prods = t.products.select("product_code", "weight_class", "weight", "product_price")
     j = per_code.join(prods, "product_code").withColumns({
         N: F.col("_rows"), UNITS: F.col("_q"),
         REV: F.col("_q").cast("decimal(38,2)") * F.col("product_price"),
@@ -383,9 +383,8 @@ def removed_product_sales(spark: SparkSession, source) -> DataFrame:
     t = as_retail(spark, source)
     names = t.products.groupBy("product_code").agg(
         F.min_by("product_name", "index").alias("product_name"))
-    removed = t.products_for_join().where(F.col("still_available") == F.lit(False))
-    lines = priced_lines(t.orders, removed, "inner")
-    out = rollup(partial_measures(lines, ["product_code"]), ["product_code"])
+    removed = t.products.where(F.col("still_available") == F.lit(False))
+    out = rollup(priced_measures(t.orders, removed, ["product_code"], "inner"), ["product_code"])
     return out.join(names, "product_code", "left").select(
         "product_code", "product_name", "number_of_sales", "units", "revenue")
 
@@ -394,19 +393,26 @@ def product_drilldown(spark: SparkSession, source, code: str | None = None) -> D
     """Sales beside the products they name (all, or one code); misses keep NULL product columns."""
     t = as_retail(spark, source)
     fact = t.orders if code is None else t.orders.where(F.col("product_code") == code)
-    p = t.products_for_join().select(
+    p = t.products.select(
         *[F.col(c).alias("dp_" + c) for c in
           ("product_code", "product_name", "product_price", "weight", "weight_class")])
     return fact.join(p, fact["product_code"] == p["dp_product_code"], "left")
 
 
-def lookup_rows(spark: SparkSession, source, column: str = "product_code",
-                value=None) -> DataFrame:
+def lookup_rows(spark: SparkSession, source, column: str = "product_code", value=None) -> DataFrame:
     """Products whose ``column`` equals ``value`` exactly; NULL finds nothing."""
     p = as_retail(spark, source).products
     return p.where(F.col(column) == F.lit(value))
 
 
+def best_seller_rows(spark: SparkSession, source) -> DataFrame:
+    """The product rows of the code with most sales; of several, the first by code."""
+    t = as_retail(spark, source)
+    best = partial_measures(t.orders.join(t.products.select("product_code").distinct(), "product_code", "left_semi"),
+                            ["product_code"]).orderBy(F.desc(N), "product_code").head()
+    return lookup_rows(spark, t, value=best and best.product_code)
+
+
 def preview_table(spark: SparkSession, source, n: int | None = 10) -> DataFrame:
     """Any ``n`` rows of the products table, or all of it when ``n`` is None."""
     p = as_retail(spark, source).products
@@ -421,7 +427,7 @@ def drop_weightless_products(spark: SparkSession, source) -> DataFrame:
 # -- card reports ---------------------------------------------------------------------------
 
 def _first_card_rows(t: Retail) -> DataFrame:
-    return t.cards.groupBy("card_number").agg(
+    return t.card_rows.groupBy("card_number").agg(
         F.min_by("card_provider", "index").alias("card_provider"),
         F.min_by("expiry_date", "index").alias("expiry_date"))
 
@@ -429,7 +435,7 @@ def _first_card_rows(t: Retail) -> DataFrame:
 def sales_by_card_provider(spark: SparkSession, source) -> DataFrame:
     """Sales, units and revenue per card provider (each card counted by its first row)."""
     t = as_retail(spark, source)
-    per_card = partial_measures(_lines(t), ["card_number"])
+    per_card = _measures(t, ["card_number"])
     j = per_card.join(_first_card_rows(t).select("card_number", "card_provider"), "card_number")
     return rollup(j, ["card_provider"])
 
@@ -470,17 +476,14 @@ def _known_user_keys(t: Retail) -> DataFrame:
 def user_lifetime_value(spark: SparkSession, source) -> DataFrame:
     """Purchases, units, revenue, first and last sale time of every known buyer."""
     t = as_retail(spark, source)
-    known = _known_user_keys(t)
-    measures = rollup(partial_measures(_lines(t), ["user_uuid"]).join(known, "user_uuid",
-                                                                       "left_semi"),
-                      ["user_uuid"], sales="purchases")
-    visits = (t.orders.select("user_uuid", "date_uuid").join(known, "user_uuid", "left_semi")
-              .distinct())
-    times = (visits.join(with_sale_time(t.date_times).select("date_uuid", SALE_TIME), "date_uuid")
-             .groupBy("user_uuid").agg(F.min(SALE_TIME).alias("first_sale"),
-                                       F.max(SALE_TIME).alias("last_sale")))
-    return measures.join(times, "user_uuid", "left").select(
-        "user_uuid", "purchases", "units", "revenue", "first_sale", "last_sale")
+    dates = with_sale_time(t.date_times).groupBy("date_uuid").agg(
+        F.min(SALE_TIME).alias("first_sale"), F.max(SALE_TIME).alias("last_sale"))
+    timed = t.orders.where(F.col("user_uuid").isNotNull()).join(dates, "date_uuid", "left")
+    buyers = priced_measures(timed, t.products, ["user_uuid"],
+                             keep={"first_sale": F.min, "last_sale": F.max})
+    return buyers.join(_known_user_keys(t), "user_uuid", "left_semi").select(
+        "user_uuid", F.col(FACTS).alias("purchases"), F.col(FACT_UNITS).alias("units"),
+        money_total(F.col(REV)).alias("revenue"), "first_sale", "last_sale")
 
 
 def top_users_by_revenue(spark: SparkSession, source, k: int = 20) -> DataFrame:
@@ -490,12 +493,11 @@ def top_users_by_revenue(spark: SparkSession, source, k: int = 20) -> DataFrame:
 
 
 def _timed_user_sales(t: Retail) -> DataFrame:
-    """Partial measures per (user, date) with a valid sale time; NULL users left out."""
-    per = partial_measures(_lines(t).where(F.col("user_uuid").isNotNull()),
-                           ["user_uuid", "date_uuid"])
+    """Partial measures per user and valid sale time; NULL users left out."""
     dates = with_sale_time(t.date_times).select("date_uuid", SALE_TIME, "sale_date").where(
         F.col(SALE_TIME).isNotNull())
-    return per.join(dates, "date_uuid")
+    timed = t.orders.where(F.col("user_uuid").isNotNull()).join(dates, "date_uuid")
+    return priced_measures(timed, t.products, ["user_uuid", SALE_TIME, "sale_date"])
 
 
 def user_join_cohorts(spark: SparkSession, source) -> DataFrame:
@@ -533,9 +535,9 @@ def user_age_bands(spark: SparkSession, source) -> DataFrame:
 def cross_border_sales(spark: SparkSession, source) -> DataFrame:
     """Sales and revenue by buyer country against store country."""
     t = as_retail(spark, source)
-    per = partial_measures(_lines(t), ["user_uuid", "store_code"])
+    per = _measures(t, ["user_uuid", "store_code"])
     users = t.users.groupBy("user_uuid").agg(F.min("country_code").alias("user_country"))
-    stores = t.stores_for_join().select("store_code", F.col("country_code").alias("store_country"))
+    stores = t.stores.select("store_code", F.col("country_code").alias("store_country"))
     j = per.join(stores, "store_code").join(users, "user_uuid")
     return rollup(j, ["user_country", "store_country"], units=None)
 
@@ -620,7 +622,6 @@ def _mean_gap_by_year(timed: DataFrame) -> DataFrame:
 
 def _mean_gap_by_year_ordered(timed: DataFrame) -> DataFrame:
     """The same means from a range-partitioned ordered pass over distinct (time, year) rows."""
-    from tillroll.operators.ordering import previous_value
     points = timed.groupBy(SALE_TIME, "year").agg(F.sum("_w").alias("_w"))
     ordered = previous_value(points, [SALE_TIME, "year"], SALE_TIME, "_prev")
     gap = F.when(F.col("_prev").isNotNull(), micros_between(F.col(SALE_TIME), F.col("_prev")))
@@ -646,7 +647,7 @@ def sale_gap_by_year(spark: SparkSession, source, k: int = 5) -> DataFrame:
     as hours, minutes, seconds and milliseconds."""
     t = as_retail(spark, source)
     per = t.orders.groupBy("date_uuid", "store_code").agg(F.count(F.lit(1)).alias("_rows"))
-    per = per.join(t.stores_for_join().select("store_code"), "store_code")
+    per = per.join(t.stores.select("store_code"), "store_code")
     per = per.groupBy("date_uuid").agg(F.sum("_rows").alias("_w"))
     timed = (with_sale_time(t.date_times).where(F.col(SALE_TIME).isNotNull())
              .select("date_uuid", "year", SALE_TIME).join(per, "date_uuid"))
@@ -668,9 +669,8 @@ def store_sales_concentration(spark: SparkSession, source) -> DataFrame:
     The running share uses range-partitioned prefix sums, so even a fact with very many store
     codes is never ordered in one task.
     """
-    from tillroll.operators.ordering import running_total
     t = as_retail(spark, source)
-    per_store = rollup(partial_measures(_lines(t), ["store_code"]), ["store_code"], units=None)
+    per_store = rollup(_measures(t, ["store_code"]), ["store_code"], units=None)
     all_n = per_store.agg(F.sum("number_of_sales")).scalar()
     all_rev = per_store.agg(F.sum("revenue")).scalar()
     keyed = per_store.withColumns({
@@ -680,8 +680,7 @@ def store_sales_concentration(spark: SparkSession, source) -> DataFrame:
     })
     running = running_total(keyed, ["_no_rev", "_neg_rev", "_code_missing", "store_code"],
                             "revenue", "_running")
-    share = (lambda part, whole: F.when(whole != 0, F.round(
-        part.cast("decimal(38,2)") * 100 / whole.cast("decimal(38,2)"), 2)).cast("decimal(38,2)"))
+    share = lambda part, whole: rounded_ratio(part, whole, 100)
     return running.select(
         "store_code", "number_of_sales", "revenue",
         share(F.col("number_of_sales"), all_n).alias("sales_share_pct"),

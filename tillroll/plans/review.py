@@ -15,11 +15,12 @@ from pyspark.sql import functions as F
 
 from tillroll.functions import ALLOWED_COUNTRIES, is_ascii_digits, replace_text, strip_pound
 from tillroll.plans import load
-from tillroll.plans.star import default_root
+from tillroll.plans.star import source_root
 from tillroll.plans.tables import Retail, as_retail
 from tillroll.schemas import STORE_BODY_TEXT_FIELDS, USERS
 from tillroll.sources.paged import CARD_FIELDS, parse_card_pages
 from tillroll.sources.rest import parse_store_body
+from tillroll.sources.warehouse import new_snapshot_id
 
 
 def _first_rule(rules: list[tuple[str, Column]]) -> Column:
@@ -56,7 +57,7 @@ def _tagged(t: Retail) -> dict[str, tuple[DataFrame, DataFrame | None]]:
 
     lines = parse_card_pages(t.raw("card_pages"))
     bad_lines = lines.where(~F.col("well_formed")).withColumn("rule", F.lit("malformed_line"))
-    good = load.card_lines(t.raw("card_pages"))
+    good = load.card_lines(t.raw("card_pages"), numbered=False)
     firsts = good.groupBy(*CARD_FIELDS).agg(F.min("index").alias("index"))
     number = replace_text(F.col("card_number"), "?", "")
     rule = _first_rule([
@@ -106,20 +107,20 @@ def _tagged(t: Retail) -> dict[str, tuple[DataFrame, DataFrame | None]]:
 def cleaning_drop_counts(spark: SparkSession, source, review_dir: str | None = None) -> DataFrame:
     """Rows each load job removed, per table and rule, with the removed rows written aside.
 
-    Removed rows go to ``review_dir/<table>/rule=<rule>``; removed copies to
-    ``review_dir/<table>/copies``. Returns ``table_name``, ``rule`` and ``dropped_rows``.
+    Each run writes to a folder of its own, ``review_dir/<run>``: removed rows to
+    ``<table>/rows/rule=<rule>``, removed copies to ``<table>/copies``. Returns ``table_name``, ``rule`` and ``dropped_rows``.
     """
     t = as_retail(spark, source)
-    root = review_dir or default_root(spark, "cleaning_review")
+    root = f"{review_dir or source_root(spark, 'cleaning_review', t)}/{new_snapshot_id()}"
     counts = []
     for name, (dropped, copies) in _tagged(t).items():
         path = f"{root}/{name}"
-        dropped.write.mode("overwrite").partitionBy("rule").parquet(f"{path}/rows")
+        dropped.write.partitionBy("rule").parquet(f"{path}/rows")
         counts.append(spark.read.schema(dropped.schema).parquet(f"{path}/rows").groupBy("rule").agg(
             F.count(F.lit(1)).alias("dropped_rows")).select(
             F.lit(name).alias("table_name"), "rule", "dropped_rows"))
         if copies is not None:
-            copies.write.mode("overwrite").parquet(f"{path}/copies")
+            copies.write.parquet(f"{path}/copies")
             counts.append(spark.read.schema(copies.schema).parquet(f"{path}/copies").agg(
                 F.coalesce(F.sum("extra_copies"), F.lit(0)).cast("bigint").alias("dropped_rows"))
                 .select(F.lit(name).alias("table_name"), F.lit("duplicate").alias("rule"),

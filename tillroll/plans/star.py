@@ -25,7 +25,7 @@ from tillroll.session import checkpoint_root
 from tillroll.sources.paged import parse_card_pages as parse_pages
 from tillroll.sources.rest import fetch_store_records as fetch_records
 from tillroll.sources.rest import parse_store_body
-from tillroll.sources.warehouse import AppendLog, Warehouse, replace_table
+from tillroll.sources.warehouse import AppendLog, Warehouse
 
 # Published name of each star table.
 WAREHOUSE_NAMES = {
@@ -51,12 +51,13 @@ def source_root(spark: SparkSession, name: str, t: Retail) -> str:
     return default_root(spark, f"{name}/{tag}")
 
 
-def flagged_tables(t: Retail) -> dict[str, DataFrame]:
-    """The six load outputs with their ``_failed_<column>`` conversion flags."""
+def flagged_tables(t: Retail, numbered: bool = True) -> dict[str, DataFrame]:
+    """The six load outputs with their ``_failed_<column>`` conversion flags. Card rows have their
+    ``index`` only when ``numbered``."""
     return {
         "orders": load.orders_with_flags(t.raw("order_rows")),
         "users": load.users_with_flags(t.raw("user_rows")),
-        "cards": load.cards_with_flags(t.raw("card_pages")),
+        "cards": load.cards_with_flags(t.raw("card_pages"), numbered),
         "stores": load.stores_with_flags(t.raw("store_responses")),
         "products": load.products_with_flags(t.raw("product_rows")),
         "date_times": load.date_times_with_flags(t.raw("date_records")),
@@ -65,40 +66,44 @@ def flagged_tables(t: Retail) -> dict[str, DataFrame]:
 
 # -- single-table jobs ----------------------------------------------------------------------
 
-def _write_and_read(spark: SparkSession, df: DataFrame, name: str, target: str | None):
-    path = target or default_root(spark, f"tables/{name}")
-    replace_table(df, path)
-    return spark.read.parquet(path)
+def _published(spark: SparkSession, source, name: str, target: str | None) -> DataFrame:
+    """Publish one loaded table under ``target`` (by default a folder of the source's own) and read
+    that version: later loads add versions and leave it alone."""
+    t = as_retail(spark, source)
+    wh = Warehouse(spark, target or source_root(spark, f"tables/{name}", t))
+    snapshot = wh.stage({name: getattr(t, name)})
+    wh.commit(snapshot, [name])
+    return wh.staged(snapshot, name)
 
 
 def load_orders_job(spark: SparkSession, source, target: str | None = None) -> DataFrame:
-    """Load the sales fact and write it, replacing any earlier copy."""
-    return _write_and_read(spark, as_retail(spark, source).orders, "orders", target)
+    """Load the sales fact and publish it in place of any earlier version."""
+    return _published(spark, source, "orders", target)
 
 
 def load_users_job(spark: SparkSession, source, target: str | None = None) -> DataFrame:
-    """Load the users dimension and write it, replacing any earlier copy."""
-    return _write_and_read(spark, as_retail(spark, source).users, "users", target)
+    """Load the users dimension and publish it in place of any earlier version."""
+    return _published(spark, source, "users", target)
 
 
 def load_cards_job(spark: SparkSession, source, target: str | None = None) -> DataFrame:
-    """Load the cards dimension from the document pages and write it."""
-    return _write_and_read(spark, as_retail(spark, source).cards, "cards", target)
+    """Load the cards dimension from the document pages and publish it."""
+    return _published(spark, source, "cards", target)
 
 
 def load_stores_job(spark: SparkSession, source, target: str | None = None) -> DataFrame:
-    """Load the stores dimension from the API call log and write it."""
-    return _write_and_read(spark, as_retail(spark, source).stores, "stores", target)
+    """Load the stores dimension from the API call log and publish it."""
+    return _published(spark, source, "stores", target)
 
 
 def load_products_job(spark: SparkSession, source, target: str | None = None) -> DataFrame:
-    """Load the products dimension and write it."""
-    return _write_and_read(spark, as_retail(spark, source).products, "products", target)
+    """Load the products dimension and publish it."""
+    return _published(spark, source, "products", target)
 
 
 def load_date_times_job(spark: SparkSession, source, target: str | None = None) -> DataFrame:
-    """Load the date-times dimension and write it."""
-    return _write_and_read(spark, as_retail(spark, source).date_times, "date_times", target)
+    """Load the date-times dimension and publish it."""
+    return _published(spark, source, "date_times", target)
 
 
 def parse_card_pages(spark: SparkSession, source) -> DataFrame:
@@ -142,14 +147,14 @@ def _foreign_key_report(tables: dict[str, DataFrame]) -> DataFrame:
 def check_primary_keys(spark: SparkSession, source) -> DataFrame:
     """Dimension keys that are repeated or NULL, per table."""
     t = as_retail(spark, source)
-    return _primary_key_report({"users": t.users, "cards": t.cards, "stores": t.stores,
+    return _primary_key_report({"users": t.users, "cards": t.card_rows, "stores": t.stores,
                                 "products": t.products, "date_times": t.date_times})
 
 
 def check_foreign_keys(spark: SparkSession, source) -> DataFrame:
     """Non-NULL fact key values that match no dimension row, with the fact rows affected."""
     t = as_retail(spark, source)
-    return _foreign_key_report({"orders": t.orders, "users": t.users, "cards": t.cards,
+    return _foreign_key_report({"orders": t.orders, "users": t.users, "cards": t.card_rows,
                                 "stores": t.stores, "products": t.products,
                                 "date_times": t.date_times})
 
@@ -187,7 +192,9 @@ def failed_cast_counts(tables: dict[str, DataFrame]) -> DataFrame:
 
 def conform_star(spark: SparkSession, source) -> DataFrame:
     """Type the six tables and count, per column, values that failed their conversion."""
-    return failed_cast_counts(flagged_tables(as_retail(spark, source)))
+    t = as_retail(spark, source)
+    tables = flagged_tables(t, numbered=False)
+    return failed_cast_counts(tables)
 
 
 def etl_star(spark: SparkSession, source, warehouse: str | None = None,
@@ -196,11 +203,11 @@ def etl_star(spark: SparkSession, source, warehouse: str | None = None,
 
     Tables are staged under a new snapshot, then casts and keys are checked from the staged
     copy. In strict mode any failed cast or key violation leaves the published tables as they
-    were; otherwise the snapshot is committed. A run stopped before its commit leaves no trace
+    were and the staged copy is deleted; otherwise the snapshot is committed. A run stopped before its commit leaves no trace
     readers can see, so rerunning ends in the same state as a single run.
     """
     t = as_retail(spark, source)
-    wh = Warehouse(spark, warehouse or default_root(spark, "warehouse"))
+    wh = Warehouse(spark, warehouse or source_root(spark, "warehouse", t))
     snapshot = wh.stage(flagged_tables(t))
     staged = {n: wh.staged(snapshot, n) for n in TABLE_ORDER}
     failed = failed_cast_counts(staged).groupBy("table_name").agg(
@@ -221,6 +228,8 @@ def etl_star(spark: SparkSession, source, warehouse: str | None = None,
     publish = clean or not strict
     if publish:
         wh.commit(snapshot, list(TABLE_ORDER))
+    else:
+        wh.discard(snapshot)
     rows = [(r["table_name"], r["row_count"], r["failed_casts"], r["key_violations"], publish)
             for r in summary]
     return spark.createDataFrame(
@@ -235,7 +244,7 @@ def publish_warehouse(spark: SparkSession, source, warehouse: str | None = None)
               WAREHOUSE_NAMES["cards"]: t.cards, WAREHOUSE_NAMES["stores"]: t.stores,
               WAREHOUSE_NAMES["products"]: t.products,
               WAREHOUSE_NAMES["date_times"]: t.date_times}
-    wh = Warehouse(spark, warehouse or default_root(spark, "warehouse_tables"))
+    wh = Warehouse(spark, warehouse or source_root(spark, "warehouse_tables", t))
     return wh.publish(tables).select("table_name", "rows_written")
 
 

@@ -6,9 +6,8 @@ from functools import cached_property
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tillroll.operators.joins import bounded_broadcast
 from tillroll.plans import load
-from tillroll.schemas import RAW_SCHEMAS
+from tillroll.schemas import CARDS, RAW_SCHEMAS
 
 
 class Retail:
@@ -21,7 +20,6 @@ class Retail:
     def __init__(self, spark: SparkSession, source_dir: str):
         self.spark = spark
         self.source_dir = source_dir.rstrip("/")
-        self._bounds: dict[str, int] = {}
 
     def path(self, name: str) -> str:
         return f"{self.source_dir}/{name}.parquet"
@@ -29,12 +27,6 @@ class Retail:
     def raw(self, name: str) -> DataFrame:
         return self.spark.read.schema(RAW_SCHEMAS[name]).parquet(self.path(name))
 
-    def row_bound(self, name: str) -> int:
-        """Rows of a raw source, from Parquet metadata; an upper bound for its loaded table."""
-        if name not in self._bounds:
-            self._bounds[name] = self.spark.read.parquet(self.path(name)).count()
-        return self._bounds[name]
-
     @cached_property
     def orders(self) -> DataFrame:
         return load.load_orders(self.raw("order_rows"))
@@ -47,6 +39,11 @@ class Retail:
     def cards(self) -> DataFrame:
         return load.load_cards(self.raw("card_pages"))
 
+    @cached_property
+    def card_rows(self) -> DataFrame:
+        """Cards whose ``index`` orders them but isn't a dense number, which takes a sort."""
+        return load.without_flags(load.cards_with_flags(self.raw("card_pages"), numbered=False), CARDS)
+
     @cached_property
     def stores(self) -> DataFrame:
         return load.load_stores(self.raw("store_responses"))
@@ -59,14 +56,6 @@ class Retail:
     def date_times(self) -> DataFrame:
         return load.load_date_times(self.raw("date_records"))
 
-    def stores_for_join(self) -> DataFrame:
-        """Stores, broadcast when the raw response count proves them small."""
-        return bounded_broadcast(self.stores, self.row_bound("store_responses"))
-
-    def products_for_join(self) -> DataFrame:
-        """Products, broadcast when the raw product line count proves them small."""
-        return bounded_broadcast(self.products, self.row_bound("product_rows"))
-
 
 def as_retail(spark: SparkSession, source) -> Retail:
     return source if isinstance(source, Retail) else Retail(spark, source)
@@ -74,8 +63,7 @@ def as_retail(spark: SparkSession, source) -> Retail:
 
 class PublishedStar(Retail):
     """The star schema as last published to a warehouse, for reports that should not redo the
-    loads. Tables are read from the newest committed snapshot; broadcast bounds come from the
-    published row counts. Works with both publishing jobs' table names."""
+    loads. Tables are read from the newest committed snapshot. Works with both publishing jobs' table names."""
 
     NAMES = {
         "orders": ("orders", "orders_table"),
@@ -85,7 +73,6 @@ class PublishedStar(Retail):
         "products": ("products", "dim_products"),
         "date_times": ("date_times", "dim_date_times"),
     }
-    RAW_FOR = {"stores": "store_responses", "products": "product_rows"}
 
     def __init__(self, spark: SparkSession, warehouse_root: str, source_dir: str | None = None):
         super().__init__(spark, source_dir or warehouse_root)
@@ -111,6 +98,10 @@ class PublishedStar(Retail):
     def cards(self) -> DataFrame:
         return self._published("cards")
 
+    @property
+    def card_rows(self) -> DataFrame:
+        return self.cards
+
     @cached_property
     def stores(self) -> DataFrame:
         return self._published("stores")
@@ -122,12 +113,3 @@ class PublishedStar(Retail):
     @cached_property
     def date_times(self) -> DataFrame:
         return self._published("date_times")
-
-    def row_bound(self, name: str) -> int:
-        """Rows of the published table standing in for raw source ``name``."""
-        table = next((t for t, raw in self.RAW_FOR.items() if raw == name), None)
-        if table is None:
-            return super().row_bound(name)
-        if name not in self._bounds:
-            self._bounds[name] = self._published(table).count()
-        return self._bounds[name]

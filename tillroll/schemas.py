@@ -60,7 +60,6 @@ STORE_BODY_TEXT_FIELDS = (
 
 STORE_BODY = T.StructType(
     [T.StructField("index", S)] + [T.StructField(n, S) for n in STORE_BODY_TEXT_FIELDS]
-    + [T.StructField("_corrupt_record", S)]
 )
 
 MONEY = T.DecimalType(12, 2)

@@ -11,6 +11,7 @@ from collections.abc import Callable, Iterator
 import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from tillroll.schemas import RAW_STORE_RESPONSES, STORE_BODY, STORE_BODY_TEXT_FIELDS
 
@@ -38,12 +39,10 @@ def fetch_store_pages(spark: SparkSession, store_count: int,
 
 def parse_store_body(responses: DataFrame) -> DataFrame:
     """Adds ``usable`` and the body fields as text (``index`` as bigint) to each call."""
-    parsed = F.from_json("body", STORE_BODY, {"columnNameOfCorruptRecord": "_corrupt_record",
-                                              "mode": "PERMISSIVE"})
-    r = responses.withColumn("_b", parsed)
-    is_object = F.ltrim(F.col("body")).startswith("{") & F.rtrim(F.col("body")).endswith("}")
-    usable = ((F.col("http_status") == 200) & F.col("body").isNotNull() & is_object
-              & F.col("_b").isNotNull() & F.col("_b._corrupt_record").isNull())
+    # Inside brackets, a body is a list of just one object or it isn't one JSON object.
+    listed = F.from_json(F.concat(F.lit("["), "body", F.lit("]")), T.ArrayType(STORE_BODY))
+    r = responses.withColumn("_l", listed).withColumn("_b", F.get("_l", F.lit(0)))
+    usable = (F.col("http_status") == 200) & (F.size("_l") == 1) & F.col("_b").isNotNull()
     return r.select(
         "store_number", "fetched_at", "http_status",
         F.coalesce(usable, F.lit(False)).alias("usable"),

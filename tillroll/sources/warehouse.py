@@ -30,17 +30,16 @@ def new_snapshot_id() -> str:
     return f"{time.time_ns():020d}-{uuid.uuid4().hex[:8]}"
 
 
-def replace_table(df: DataFrame, path: str) -> None:
-    """Write ``df`` to ``path`` as Parquet, replacing any earlier copy whole."""
-    df.write.mode("overwrite").parquet(path)
-
-
 class Warehouse:
-    """A folder of published tables, versioned by snapshot."""
+    """A folder of published tables, versioned by snapshot.
+
+    Earlier versions stay readable; removing them is left to whoever owns the folder.
+    """
 
     def __init__(self, spark: SparkSession, root: str):
         self.spark = spark
         self.root = root.rstrip("/")
+        self._own: set[str] = set()
 
     def _data(self, snapshot: str, name: str) -> str:
         return f"{self.root}/snapshots/{snapshot}/{name}"
@@ -48,6 +47,7 @@ class Warehouse:
     def stage(self, tables: dict[str, DataFrame]) -> str:
         """Write ``tables`` under a new snapshot without making them visible."""
         snapshot = new_snapshot_id()
+        self._own.add(snapshot)
         for name, df in tables.items():
             df.write.mode("errorifexists").parquet(self._data(snapshot, name))
         return snapshot
@@ -55,6 +55,14 @@ class Warehouse:
     def staged(self, snapshot: str, name: str) -> DataFrame:
         return self.spark.read.parquet(self._data(snapshot, name))
 
+    def discard(self, snapshot: str) -> None:
+        """Delete a snapshot that this object staged and that nobody should read any more."""
+        if snapshot not in self._own:
+            raise ValueError(f"{snapshot} was not staged here")
+        folder = self.spark._jvm.org.apache.hadoop.fs.Path(f"{self.root}/snapshots/{snapshot}")
+        folder.getFileSystem(self.spark._jsparkSession.sessionState().newHadoopConf()).delete(folder, True)
+        self._own.remove(snapshot)
+
     def commit(self, snapshot: str, names: list[str], max_keys: dict | None = None) -> DataFrame:
         """Make a staged snapshot current; returns rows written per table."""
         rows = [(snapshot, n, self.staged(snapshot, n).count(), (max_keys or {}).get(n))
@@ -98,13 +106,6 @@ class AppendLog:
         self.name = name
         self.spark = spark
 
-    def batches(self) -> list[str]:
-        log = self.warehouse.commits()
-        if log is None:
-            return []
-        rows = log.where(F.col("table_name") == self.name).select("snapshot").distinct().collect()
-        return sorted(r[0] for r in rows)
-
     def max_key(self):
         log = self.warehouse.commits()
         if log is None:
@@ -122,7 +123,13 @@ class AppendLog:
         return record.first()["rows_written"]
 
     def read(self, schema: T.StructType) -> DataFrame:
-        paths = [self.warehouse._data(b, self.name) for b in self.batches()]
-        if not paths:
+        log = self.warehouse.commits()
+        if log is None:
             return self.spark.createDataFrame([], schema)
-        return self.spark.read.schema(schema).parquet(*paths)
+        rows = self.spark.read.schema(schema).parquet(self.warehouse._data("*", self.name)).select(
+            "*", F.col("_metadata.file_path").alias("_file"))
+        # A batch that stopped before its commit has files but no record.
+        committed = log.where(F.col("table_name") == self.name).select("snapshot").distinct()
+        snapshot = F.element_at(F.split("_file", "/"), -3)
+        return rows.withColumn("_snapshot", snapshot).join(
+            committed, F.col("_snapshot") == F.col("snapshot"), "left_semi").drop("_file", "_snapshot")

@@ -3,7 +3,7 @@
 Each job reads new rows as they land, keeps its progress and state in a checkpoint folder and
 writes to a sink that makes every row count exactly once across restarts: the file sink for
 appends (its commit log hides files of unfinished batches), and a whole-result overwrite for
-running aggregates in complete mode (replaying a batch rewrites the same result).
+running aggregates in complete mode (replaying a batch publishes the same result again).
 
 ``run_*`` functions start a query and return it; the ``stream_*`` functions run one to the end
 of the available input and return what the sink holds.
@@ -20,42 +20,65 @@ from tillroll.functions import line_revenue, money_total, sale_timestamp
 from tillroll.plans import load
 from tillroll.plans.tables import Retail, as_retail
 from tillroll.schemas import RAW_SCHEMAS
-from tillroll.session import scratch_path
+from tillroll.plans.star import source_root
 from tillroll.sources.paged import parse_card_pages
+from tillroll.sources.warehouse import Warehouse
 
 
 def read_table_stream(spark: SparkSession, folder: str, name: str,
-                      files_per_batch: int = 1) -> DataFrame:
+                      files_per_batch: int | None = None) -> DataFrame:
     """Stream the Parquet files of table ``name`` under ``folder``.
 
     A table stored as a directory (``<name>.parquet/part-*``) is streamed as that directory,
     picking up new part files as they land; a table stored as one file is picked out of
-    ``folder`` by name.
+    ``folder`` by name. A batch takes all waiting files, or ``files_per_batch`` of them.
     """
     path = f"{folder.rstrip('/')}/{name}.parquet"
-    files = spark.read.schema(RAW_SCHEMAS[name]).parquet(path).inputFiles()
-    single_file = len(files) == 1 and files[0].rstrip("/").endswith(f"/{name}.parquet")
-    reader = (spark.readStream.schema(RAW_SCHEMAS[name])
-              .option("maxFilesPerTrigger", files_per_batch))
-    if single_file:
+    place = spark._jvm.org.apache.hadoop.fs.Path(path)
+    files = place.getFileSystem(spark._jsparkSession.sessionState().newHadoopConf())
+    reader = spark.readStream.schema(RAW_SCHEMAS[name])
+    if files_per_batch is not None:
+        reader = reader.option("maxFilesPerTrigger", files_per_batch)
+    if not files.getFileStatus(place).isDirectory():
         return reader.option("pathGlobFilter", f"{name}.parquet").parquet(folder)
     return reader.parquet(path)
 
 
-def _overwrite(path: str):
+def _replace(spark: SparkSession, output: str):
+    """Publishes each batch's whole result as the new version of a table.
+
+    Of the versions a run makes, it keeps the last two: readers may still be on the one before.
+    """
+    results, made = Warehouse(spark, output), []
+
     def write(batch: DataFrame, _epoch: int) -> None:
-        batch.write.mode("overwrite").parquet(path)
+        made.append(results.stage({"result": batch}))
+        results.commit(made[-1], ["result"])
+        if len(made) > 2:
+            results.discard(made.pop(0))
     return write
 
 
+def _latest(spark: SparkSession, output: str, columns: DataFrame) -> DataFrame:
+    """The last published result, empty if nothing ever arrived."""
+    found = Warehouse(spark, output).table("result")
+    return spark.createDataFrame([], columns.schema) if found is None else found
+
+
+def _appended(spark: SparkSession, output: str, columns: DataFrame) -> DataFrame:
+    return spark.read.schema(columns.schema).parquet(output)
+
+
 def _finish(query: StreamingQuery) -> None:
     query.awaitTermination()
     if query.exception() is not None:
         raise query.exception()
 
 
-def _places(spark: SparkSession, job: str, checkpoint: str | None, output: str | None):
-    base = scratch_path(spark, f"streams/{job}")
+def _places(spark: SparkSession, t: Retail, job: str, checkpoint: str | None, output: str | None):
+    """Where a stream keeps its progress and results: by default in a folder of the source's own, so
+    that the next call goes on where this one stopped."""
+    base = source_root(spark, f"streams/{job}", t)
     return checkpoint or f"{base}/checkpoint", output or f"{base}/output"
 
 
@@ -75,9 +98,9 @@ def revenue_by_store_stream(orders: DataFrame, products: DataFrame) -> DataFrame
 def run_revenue_by_store(spark: SparkSession, t: Retail, checkpoint: str, output: str,
                          available_now: bool = True) -> StreamingQuery:
     agg = revenue_by_store_stream(read_table_stream(spark, t.source_dir, "order_rows"),
-                                  t.products_for_join())
+                                  t.products)
     w = (agg.writeStream.outputMode("complete").option("checkpointLocation", checkpoint)
-         .foreachBatch(_overwrite(output)))
+         .foreachBatch(_replace(spark, output)))
     return (w.trigger(availableNow=True) if available_now else w).start()
 
 
@@ -85,9 +108,9 @@ def stream_revenue_by_store(spark: SparkSession, source, checkpoint: str | None
                             output: str | None = None) -> DataFrame:
     """Keep sales, units and revenue per store code up to date as sales arrive."""
     t = as_retail(spark, source)
-    checkpoint, output = _places(spark, "revenue_by_store", checkpoint, output)
+    checkpoint, output = _places(spark, t, "revenue_by_store", checkpoint, output)
     _finish(run_revenue_by_store(spark, t, checkpoint, output))
-    return spark.read.parquet(output)
+    return _latest(spark, output, revenue_by_store_stream(t.raw("order_rows"), t.products))
 
 
 # -- de-duplicated sale-time records --------------------------------------------------------------
@@ -108,9 +131,9 @@ def stream_dedup_date_records(spark: SparkSession, source, checkpoint: str | Non
     never emits a record twice.
     """
     t = as_retail(spark, source)
-    checkpoint, output = _places(spark, "dedup_date_records", checkpoint, output)
+    checkpoint, output = _places(spark, t, "dedup_date_records", checkpoint, output)
     _finish(run_dedup_date_records(spark, t, checkpoint, output))
-    return spark.read.parquet(output)
+    return _appended(spark, output, t.raw("date_records"))
 
 
 # -- hourly sales --------------------------------------------------------------------------------
@@ -135,13 +158,13 @@ def stream_hourly_sales(spark: SparkSession, source, checkpoint: str | None = No
                         output: str | None = None) -> DataFrame:
     """Sales per clock hour of sale time; late records still count in their hour."""
     t = as_retail(spark, source)
-    checkpoint, output = _places(spark, "hourly_sales", checkpoint, output)
+    checkpoint, output = _places(spark, t, "hourly_sales", checkpoint, output)
     counts = hourly_counts(cleaned_sale_times(read_table_stream(spark, t.source_dir,
                                                                 "date_records")))
     q = (counts.writeStream.outputMode("complete").option("checkpointLocation", checkpoint)
-         .foreachBatch(_overwrite(output)).trigger(availableNow=True).start())
+         .foreachBatch(_replace(spark, output)).trigger(availableNow=True).start())
     _finish(q)
-    return spark.read.parquet(output)
+    return _latest(spark, output, counts)
 
 
 def stream_late_watermark(spark: SparkSession, source, lateness: str = "2 hours",
@@ -149,7 +172,7 @@ def stream_late_watermark(spark: SparkSession, source, lateness: str = "2 hours"
     """Hourly sale counts closed once the watermark (latest sale time minus ``lateness``)
     passes the hour; records arriving after that are dropped. State stays bounded."""
     t = as_retail(spark, source)
-    checkpoint, output = _places(spark, "late_watermark", checkpoint, output)
+    checkpoint, output = _places(spark, t, "late_watermark", checkpoint, output)
     raw = read_table_stream(spark, t.source_dir, "date_records")
     kept = raw.where(F.col("month").rlike(r"\A[0-9]+\z")).dropna(how="any")
     timed = kept.withColumn("event_time", ntz_as_instant(sale_timestamp(
@@ -164,7 +187,7 @@ def stream_late_watermark(spark: SparkSession, source, lateness: str = "2 hours"
          .option("checkpointLocation", checkpoint).option("path", output)
          .trigger(availableNow=True).start())
     _finish(q)
-    return spark.read.parquet(output)
+    return _appended(spark, output, counts)
 
 
 # -- enriched sales --------------------------------------------------------------------------------
@@ -188,20 +211,19 @@ def stream_enriched_sales(spark: SparkSession, source, checkpoint: str | None =
                           output: str | None = None) -> DataFrame:
     """Append each arriving sale, enriched, to an output table exactly once."""
     t = as_retail(spark, source)
-    checkpoint, output = _places(spark, "enriched_sales", checkpoint, output)
+    checkpoint, output = _places(spark, t, "enriched_sales", checkpoint, output)
     stores = t.stores.groupBy("store_code").agg(
         F.min_by(F.struct("store_type", "country_code"), "store_number").alias("s")).select(
         "store_code", "s.*")
     products = t.products.groupBy("product_code").agg(
         F.min_by("product_price", "index").alias("product_price"))
     out = enrich_sales(read_table_stream(spark, t.source_dir, "order_rows"),
-                       F.broadcast(stores) if t.row_bound("store_responses") < 200_000 else stores,
-                       F.broadcast(products) if t.row_bound("product_rows") < 200_000 else products)
+                       stores, products)
     q = (out.writeStream.format("parquet").outputMode("append")
          .option("checkpointLocation", checkpoint).option("path", output)
          .trigger(availableNow=True).start())
     _finish(q)
-    return spark.read.parquet(output)
+    return _appended(spark, output, out)
 
 
 # -- card pages --------------------------------------------------------------------------------------
@@ -210,11 +232,11 @@ def stream_card_page_ingest(spark: SparkSession, source, checkpoint: str | None
                             output: str | None = None) -> DataFrame:
     """Parse card-detail pages as documents arrive; a page delivered again adds nothing."""
     t = as_retail(spark, source)
-    checkpoint, output = _places(spark, "card_page_ingest", checkpoint, output)
+    checkpoint, output = _places(spark, t, "card_page_ingest", checkpoint, output)
     pages = read_table_stream(spark, t.source_dir, "card_pages").dropDuplicates(
         ["doc_name", "page_number"])
     q = (parse_card_pages(pages).writeStream.format("parquet").outputMode("append")
          .option("checkpointLocation", checkpoint).option("path", output)
          .trigger(availableNow=True).start())
     _finish(q)
-    return spark.read.parquet(output)
+    return _appended(spark, output, parse_card_pages(pages))
