@@ -71,20 +71,18 @@ def _features_of(text: Column, stems: frozenset[str]) -> Column:
     return measure(text)
 
 
-def insult_stems(texts: DataFrame) -> frozenset[str]:
+def insult_stems(texts: DataFrame, toxic: int) -> frozenset[str]:
     """First letters of words that mark toxic texts; ``texts`` has ``text`` and ``label``.
 
-    A stem needs one in a hundred toxic texts, 4 at least, and nine out of ten of the texts with it
-    must be toxic. Copies of a text count once.
+    A stem needs one in a hundred of the ``toxic`` texts, 4 at least, and nine out of ten of the
+    texts with it must be toxic.
     """
     @F.pandas_udf("array<string>")
     def stems(column: pd.Series) -> pd.Series:
-        return column.map(lambda t: list({_word_of(w)[:STEM_LETTERS] for w in WORD.findall(t.lower())
+        return column.map(lambda t: list({_word_of(w)[:STEM_LETTERS] for w in WORD.findall((t or "").lower())
                                           if len(w) >= STEM_LETTERS}))
 
-    once = texts.groupBy("text").agg(F.max("label").alias("label"))
-    toxic = once.agg(F.sum("label")).head()[0] or 0
-    counts = once.select(F.explode(stems("text")).alias("stem"), "label").groupBy("stem").agg(
+    counts = texts.select(F.explode(stems("text")).alias("stem"), "label").groupBy("stem").agg(
         F.sum("label").alias("toxic"), F.count(F.lit(1)).alias("n"))
     found = counts.where((F.col("toxic") >= max(4, toxic / 100)) & (F.col("toxic") >= 0.9 * F.col("n")))
     return frozenset(r.stem for r in found.orderBy(F.desc("toxic"), "stem").limit(STEM_LIMIT).collect())
@@ -122,16 +120,23 @@ def fit(docs: DataFrame, labels: DataFrame, id_col: str = "doc_id", text_col: st
     share = min(1.0, max_labelled / max(1, known.count()))
     draw = F.pmod(F.xxhash64("id", F.lit(seed)), F.lit(1_000_000))
     known = known.where(draw < int(share * 1_000_000)).withColumn("calibrates", draw % 4 == 0)
-    rows = docs.select(F.col(id_col).alias("id"), F.coalesce(F.col(text_col), F.lit("")).alias("text"))
-    texts = saved(rows.join(known, "id"), "labelled-texts")
-    parts = {r.calibrates: r for r in texts.groupBy("calibrates").agg(
+    rows = docs.select(F.col(id_col).alias("id"), F.col(text_col).alias("text"))
+
+    def of(ids: DataFrame) -> DataFrame:  # never more than about max_labelled ids
+        return rows.join(F.broadcast(ids), "id")
+
+    used = saved(of(known).select("id", "label", "calibrates", F.xxhash64("text").alias("copy")), "labelled-ids")
+    parts = {r.calibrates: r for r in used.groupBy("calibrates").agg(
         F.sum("label").alias("toxic"), F.count(F.lit(1)).alias("n")).collect()}
     n = sum(r.n for r in parts.values())
     base = sum(r.toxic for r in parts.values()) / n if n else 0.0
     if len(parts) < 2 or any(min(r.toxic, r.n - r.toxic) < 2 for r in parts.values()):
         return ToxicityModel(frozenset(), base)
-    stems = insult_stems(texts.where("NOT calibrates"))
-    measured = saved(texts.select("label", "calibrates", _features_of(F.col("text"), stems).alias("values")),
+    # Copies of a text count once.
+    once = saved(used.where("NOT calibrates").groupBy("copy").agg(
+        F.min("id").alias("id"), F.max("label").alias("label")).drop("copy"), "labelled-once")
+    stems = insult_stems(of(once), once.agg(F.sum("label")).head()[0])
+    measured = saved(of(known).select("label", "calibrates", _features_of(F.col("text"), stems).alias("values")),
                      "labelled-features").withColumn("features", array_to_vector("values"))
     trees = GBTClassifier(labelCol="label", maxIter=15, maxDepth=3, stepSize=0.3, seed=seed,
                           minInstancesPerNode=5).fit(measured.where("NOT calibrates"))
