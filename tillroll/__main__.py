@@ -11,11 +11,11 @@ from __future__ import annotations
 import argparse
 import ast
 
-from tillroll.plans import analytics, reports, review, star
+from tillroll.plans import analytics, marts, reports, review, star
 from tillroll.session import build_session
 from tillroll.streaming import jobs as streaming
 
-MODULES = (reports, analytics, review, star, streaming)
+MODULES = (reports, marts, analytics, review, star, streaming)
 
 
 def find_job(name: str):

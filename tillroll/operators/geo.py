@@ -76,8 +76,7 @@ def _neighbour_cells(df: DataFrame) -> DataFrame:
 
 
 def nearest_neighbours(points: DataFrame, id_col: str, lat_col: str, lon_col: str,
-                       radius: float = EARTH_RADIUS_KM,
-                       max_rounds: int = LEVELS - GLOBE_LEVEL + 2) -> DataFrame:
+                       radius: float = EARTH_RADIUS_KM) -> DataFrame:
     """For every point, the other point closest to it (ties by smaller id) and the distance.
 
     Returns ``id_col``, ``nearest_<id_col>`` and ``distance_km``; points alone get no row.
@@ -105,7 +104,7 @@ def nearest_neighbours(points: DataFrame, id_col: str, lat_col: str, lon_col: st
         F.greatest(F.max("level") - 2, F.lit(GLOBE_LEVEL)).alias("level"))
     todo = locs.join(start, "id")
     found = []
-    for _ in range(max_rounds):
+    while True:  # each round is a coarser level for what is left, and the coarsest settles all
         g = _cell_size(F.col("level"))
         q = todo.withColumns({"ci": F.floor(F.col("lat") / g).cast("bigint"),
                               "cj": F.floor(F.col("lon") / g).cast("bigint")})
@@ -128,11 +127,8 @@ def nearest_neighbours(points: DataFrame, id_col: str, lat_col: str, lon_col: st
         todo = best.where(F.col("b.d") >= F.col("safe")).select(
             "id", "lat", "lon", _level_covering(F.col("lat"), F.col("b.d"), F.col("level"),
                                                 radius).alias("level"))
-        todo = todo.checkpoint()
-        if todo.limit(1).count() == 0:
+        if todo.isEmpty():
             break
-    else:
-        raise RuntimeError("nearest-neighbour search did not settle every point")
     located = found[0]
     for f in found[1:]:
         located = located.unionByName(f)

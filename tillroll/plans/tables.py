@@ -8,6 +8,8 @@ from pyspark.sql import DataFrame, SparkSession
 
 from tillroll.plans import load
 from tillroll.schemas import CARDS, RAW_SCHEMAS
+from tillroll.session import scratch_path
+from tillroll.sources.files import read_json_columns, read_json_records, read_products_csv
 
 
 class Retail:
@@ -61,6 +63,30 @@ def as_retail(spark: SparkSession, source) -> Retail:
     return source if isinstance(source, Retail) else Retail(spark, source)
 
 
+class SourceFiles(Retail):
+    """Raw sources as they are delivered: products as CSV, sale times as JSON, stores from an API.
+
+    The other tables come from ``source_dir``. ``date_records`` holds one JSON object per line, or,
+    with ``by_column``, documents of the form ``{column: {row: value}}``. ``store_calls`` is the
+    result of ``fetch_store_pages``; it is written once, so that no call is repeated.
+    """
+
+    def __init__(self, spark: SparkSession, source_dir: str, products_csv: str, date_records: str,
+                 store_calls: DataFrame, by_column: bool = False, null_value: str | None = None):
+        super().__init__(spark, source_dir)
+        read = read_json_columns if by_column else read_json_records
+        path = scratch_path(spark, "store-calls")
+        store_calls.write.parquet(path)
+        self._delivered = {
+            "product_rows": read_products_csv(spark, products_csv, null_value=null_value),
+            "date_records": read(spark, date_records).select(*RAW_SCHEMAS["date_records"].names),
+            "store_responses": spark.read.schema(store_calls.schema).parquet(path),
+        }
+
+    def raw(self, name: str) -> DataFrame:
+        return self._delivered[name] if name in self._delivered else super().raw(name)
+
+
 class PublishedStar(Retail):
     """The star schema as last published to a warehouse, for reports that should not redo the
     loads. Tables are read from the newest committed snapshot. Works with both publishing jobs' table names."""

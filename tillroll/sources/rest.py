@@ -17,11 +17,12 @@ from tillroll.schemas import RAW_STORE_RESPONSES, STORE_BODY, STORE_BODY_TEXT_FI
 
 
 def fetch_store_pages(spark: SparkSession, store_count: int,
-                      fetch: Callable[[int], tuple[int, str | None]],
+                      fetch: Callable[[int], tuple | list[tuple]],
                       partitions: int = 16) -> DataFrame:
     """Call ``fetch(store_number)`` for ids ``0..store_count-1`` in parallel.
 
-    ``fetch`` returns ``(http_status, body)``; it holds its own endpoint and API key, so neither
+    ``fetch`` returns ``(http_status, body)``, or a list of ``(http_status, body, fetched_at)`` when
+    it retries or knows earlier calls; it holds its own endpoint and API key, so neither
     appears in plans or logs. Calls run on executors in ``partitions`` groups. The result has the
     layout of the call log, so persist it before reusing it: recomputing would call again.
     """
@@ -29,8 +30,10 @@ def fetch_store_pages(spark: SparkSession, store_count: int,
         for batch in batches:
             rows = []
             for n in batch["id"].tolist():
-                status, body = fetch(int(n))
-                rows.append((int(n), int(status), pd.Timestamp.now(), body))
+                calls = fetch(int(n))
+                if isinstance(calls, tuple):
+                    calls = [(*calls, pd.Timestamp.now())]
+                rows += [(int(n), int(status), at, body) for status, body, at in calls]
             yield pd.DataFrame(rows, columns=["store_number", "http_status", "fetched_at", "body"])
 
     ids = spark.range(0, store_count, numPartitions=max(1, min(partitions, store_count or 1)))

@@ -44,12 +44,15 @@ class Warehouse:
     def _data(self, snapshot: str, name: str) -> str:
         return f"{self.root}/snapshots/{snapshot}/{name}"
 
-    def stage(self, tables: dict[str, DataFrame]) -> str:
-        """Write ``tables`` under a new snapshot without making them visible."""
+    def stage(self, tables: dict[str, DataFrame], divide_by: tuple[str, ...] = ()) -> str:
+        """Write ``tables`` under a new snapshot without making them visible, in folders by the
+        values of the columns ``divide_by``."""
         snapshot = new_snapshot_id()
         self._own.add(snapshot)
         for name, df in tables.items():
-            df.write.mode("errorifexists").parquet(self._data(snapshot, name))
+            if divide_by:
+                df = df.hint("rebalance", *divide_by)
+            df.write.mode("errorifexists").partitionBy(*divide_by).parquet(self._data(snapshot, name))
         return snapshot
 
     def staged(self, snapshot: str, name: str) -> DataFrame:
