@@ -670,7 +670,8 @@ def store_sales_concentration(spark: SparkSession, source) -> DataFrame:
     codes is never ordered in one task.
     """
     t = as_retail(spark, source)
-    per_store = rollup(_measures(t, ["store_code"]), ["store_code"], units=None)
+    per_store = _measures(t, ["store_code"]).select(
+        "store_code", F.col(FACTS).alias("number_of_sales"), money_total(F.col(REV)).alias("revenue"))
     all_n = per_store.agg(F.sum("number_of_sales")).scalar()
     all_rev = per_store.agg(F.sum("revenue")).scalar()
     keyed = per_store.withColumns({
