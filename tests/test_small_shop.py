@@ -163,3 +163,21 @@ def test_rounding_folding_and_long_multipacks(spark):
         fold_for_matching(F.lit(" Weiß ")) == fold_for_matching(F.lit("WEISS")),
         weight_kilograms(F.lit("12345678901 x 1g")), weight_kilograms(F.lit("3 x 0.0016666kg"))).head()
     assert list(map(str, got)) == ["0.00", "-0.13", "None", "0.00", "1.00", "True", "12345678.9", "0.0"]
+
+
+def test_card_seen_at_two_distant_stores(spark, shop):
+    t = Retail(spark, shop)
+    # WEB-1 moves to the other side of the world; sales 1 and 2 were made at the same time.
+    t.stores = t.stores.withColumn("latitude", F.when(F.col("store_code") == "WEB-1", -48.0).otherwise(F.col("latitude")))
+    got = marts.impossible_card_journeys(spark, t).collect()
+    assert [tuple(r)[:6] for r in got] == [("4000000000001", 1, 2, "WEB-1", "AA-1", 0)]
+    assert 10_600 < got[0].distance_km < 10_700
+    # 31 days and 5 hours later it could have been there at 14.3 km/h.
+    slow = marts.impossible_card_journeys(spark, t, max_speed=14.2).collect()
+    assert sorted((r.first_level_0, r.second_level_0) for r in slow) == [(1, 2), (1, 3)]
+
+
+def test_timed_sales_stream(spark, shop, tmp_path):
+    run = lambda: jobs.stream_timed_sales(spark, shop, str(tmp_path / "ck"), str(tmp_path / "out"))
+    assert sorted(str(r.sold_at) for r in run().collect()) == [T1, T1, "2020-02-10 15:00:00", T3]
+    assert run().count() == 4

@@ -1,13 +1,16 @@
-"""Tables that analysts and marketing work from: wide sales, store versions, buyer scores, and sales
-that the source sent twice."""
+"""Tables that analysts and marketing work from: wide sales, store versions, buyer scores, sales that
+the source sent twice, and cards that travelled too fast."""
 
 from __future__ import annotations
 
+import math
+
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from tillroll.functions import line_revenue
+from tillroll.functions import line_revenue, micros_between
 from tillroll.operators.aggregates import rollup
+from tillroll.operators.geo import EARTH_RADIUS_KM, haversine_km
 from tillroll.operators.ordering import previous_value, running_total
 from tillroll.plans import load
 from tillroll.plans.reports import SALE_TIME, user_lifetime_value, with_sale_time
@@ -114,6 +117,38 @@ def resent_sales(spark: SparkSession, source) -> DataFrame:
         (units.cast("decimal(20,0)") * F.col("product_price")).cast("decimal(38,2)").alias("extra_revenue"))
 
 
+def impossible_card_journeys(spark: SparkSession, source, max_speed: float = 900.0) -> DataFrame:
+    """Pairs of sales with one card at stores too far apart to travel between them at ``max_speed``
+    (km/h), a sign of a copied card.
+
+    No two stores are further apart than half the globe, so sales meet only within the time that
+    this distance takes: a card's history is never compared whole.
+    """
+    t = as_retail(spark, source)
+    times = with_sale_time(t.date_times).where(F.col(SALE_TIME).isNotNull()).groupBy("date_uuid").agg(
+        F.min(SALE_TIME).alias("at"))
+    places = _first(t.stores, "store_code", "store_number", "latitude", "longitude").where(
+        F.col("latitude").between(-90, 90) & F.col("longitude").between(-180, 180))
+    longest = math.ceil(math.pi * EARTH_RADIUS_KM / max_speed * 3600) + 1
+    second = F.floor(micros_between(F.col("at"), F.lit("1970-01-01 00:00:00").cast("timestamp_ntz")) / 1_000_000)
+    sales = orders_with_level(t.raw("order_rows")).where(F.col("card_number").isNotNull()).join(
+        times, "date_uuid").join(places, "store_code").select(
+        "card_number", F.floor(second / longest).alias("span"), F.struct(
+            "at", "level_0", "store_code", "latitude", "longitude").alias("sale"))
+    first = sales.select("card_number", F.explode(F.array(F.col("span"), F.col("span") + 1)).alias("span"),
+                         F.col("sale").alias("first"))
+    pairs = first.join(sales.withColumnRenamed("sale", "second"), ["card_number", "span"]).where(
+        (F.struct("first.at", "first.level_0") < F.struct("second.at", "second.level_0"))
+        & (F.col("first.store_code") != F.col("second.store_code")))
+    micros = micros_between(F.col("second.at"), F.col("first.at"))
+    far = haversine_km(*(F.col(f"{s}.{c}") for s in ("first", "second") for c in ("latitude", "longitude")))
+    return pairs.select(
+        "card_number", F.col("first.level_0").alias("first_level_0"), F.col("second.level_0").alias("second_level_0"),
+        F.col("first.store_code").alias("first_store_code"), F.col("second.store_code").alias("second_store_code"),
+        F.floor(micros / 1_000_000).cast("bigint").alias("seconds_between"), far.alias("distance_km"),
+        (micros / 3_600_000_000 * max_speed).alias("_reach")).where("distance_km > _reach").drop("_reach")
+
+
 def sales_by_country_year_category(spark: SparkSession, source) -> DataFrame:
     """Sales, units and revenue at known stores per store country, sale year and product category."""
     t = as_retail(spark, source)

@@ -19,7 +19,8 @@ from tillroll.functions.dates import instant_as_ntz, ntz_as_instant
 from tillroll.functions import line_revenue, money_total, sale_timestamp
 from tillroll.plans import load
 from tillroll.plans.tables import Retail, as_retail
-from tillroll.schemas import RAW_SCHEMAS
+from tillroll.schemas import ORDERS, RAW_SCHEMAS
+from tillroll.plans.reports import with_sale_time
 from tillroll.plans.star import source_root
 from tillroll.sources.paged import parse_card_pages
 from tillroll.sources.warehouse import Warehouse
@@ -226,6 +227,27 @@ def stream_enriched_sales(spark: SparkSession, source, checkpoint: str | None =
     return _appended(spark, output, out)
 
 
+# -- sales with their time ---------------------------------------------------------------------------
+
+def stream_timed_sales(spark: SparkSession, source, checkpoint: str | None = None,
+                       output: str | None = None) -> DataFrame:
+    """Append each sale with its sale time, whichever of the two arrives first.
+
+    Both sides wait in the state store for as long as it takes, so nothing is dropped for lateness.
+    """
+    t = as_retail(spark, source)
+    checkpoint, output = _places(spark, t, "timed_sales", checkpoint, output)
+    times = with_sale_time(load.load_date_times(read_table_stream(spark, t.source_dir, "date_records")))
+    sales = load.load_orders(read_table_stream(spark, t.source_dir, "order_rows"))
+    out = sales.join(times.select("date_uuid", F.col("sale_time").alias("sold_at")), "date_uuid").select(
+        *ORDERS.names, "sold_at")
+    q = (out.writeStream.format("parquet").outputMode("append")
+         .option("checkpointLocation", checkpoint).option("path", output)
+         .trigger(availableNow=True).start())
+    _finish(q)
+    return _appended(spark, output, out)
+
+
 # -- card pages --------------------------------------------------------------------------------------
 
 def stream_card_page_ingest(spark: SparkSession, source, checkpoint: str | None = None,
