@@ -1,6 +1,7 @@
 """Near copies against comparing every pair of texts."""
 
 import random
+import re
 
 import numpy as np
 import pytest
@@ -22,13 +23,13 @@ def made_up_texts():
     # Made up for the test: NULL, blanks, short and equal texts, a shared passage, and a long text.
     passage = " ".join(words[:80])
     return rows + [(500, None), (501, ""), (502, " \t"), (503, "one two"), (504, "One  two"), (505, "one two three"),
-                   (506, "a b c d e"), (507, "A b\nc d e"), *((600 + i, f"{passage} {' '.join(draw.choices(words, k=99))}")
+                   (506, "a b c d é"), (507, "A b,\nc *** d É!"), (508, "?! ..."), *((600 + i, f"{passage} {' '.join(draw.choices(words, k=99))}")
                                                           for i in range(30)), (700, "long run of words " * 20_000)]
 
 
 def brute_force(rows):
     def runs(text):
-        w = (text or "").lower().split()
+        w = re.findall(r"\w+", (text or "").lower())
         return {tuple(w[i:i + 5]) for i in range(max(1, len(w) - 4))} if w else set()
     sets = {i: runs(t) for i, t in rows}
     links = {i: {j for j, b in sets.items() if i != j and a and b and len(a & b) / len(a | b) >= 0.8}

@@ -23,7 +23,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tillroll.llm.storage import saved
-from tillroll.llm.words import hashed_words
+from tillroll.llm.words import hashed_letter_words
 from tillroll.operators.graph import bipartite_components
 
 RUN = 5  # words
@@ -41,7 +41,7 @@ FACTORS, SHIFTS = (_made.integers(1, 2**63, (BANDS * BAND_SIZE, 1), np.uint64) *
 
 def run_sets(texts: pa.Array) -> Iterator[np.ndarray]:
     """For each text the sorted hashes of its distinct runs of words; shorter texts are one run."""
-    words, sizes = hashed_words(texts)
+    words, sizes = hashed_letter_words(texts)
     joined = np.zeros(len(words), np.uint64)
     with np.errstate(over="ignore"):
         for i in range(RUN):
@@ -214,9 +214,9 @@ def near_copies(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text")
 
     Columns: ``id_col``, ``copy_id`` (smallest id with the same runs of words), ``group_id``
     (smallest id that links of similar texts lead to) and ``links`` (other rows with a similar
-    text, copies included). Words are separated by blanks and A-Z count as a-z. Texts of fewer than
-    five words are alike only if equal. NULL and blank texts are like no other. Where rows repeat an
-    id with different texts, one of these texts stands for the id.
+    text, copies included). Words are runs of letters and digits; case and punctuation don't matter.
+    Texts of fewer than five words are alike only if equal, and texts without words are like no
+    other. Where rows repeat an id with different texts, one of these texts stands for the id.
     """
     texts = docs.where(F.col(id_col).isNotNull()).select(
         F.col(id_col).cast("bigint").alias("id"), F.coalesce(F.col(text_col), F.lit("")).alias("text"))
