@@ -94,7 +94,8 @@ def toxicity_scores(spark: SparkSession, source_dir: str) -> DataFrame:
 def text_likelihoods(spark: SparkSession, source_dir: str) -> DataFrame:
     """Every document's log-probability, learned from all but one fifth of them."""
     scores = interpolated_lm.score_texts(_table(spark, source_dir, "documents"), _fold("doc_id") != 1)
-    return scores.withColumn("held_out", _fold("doc_id") == 1)
+    return scores.select("doc_id", (_fold("doc_id") == 1).alias("held_out"), "n_tokens", "n_known",
+                         "train_tokens", "base_score", "score")
 
 
 def similar_documents(spark: SparkSession, source_dir: str) -> DataFrame:
