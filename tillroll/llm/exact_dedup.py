@@ -11,7 +11,7 @@ from __future__ import annotations
 
 from collections.abc import Callable
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tillroll.llm.storage import saved
@@ -53,9 +53,9 @@ def without_copies(docs: DataFrame, id_col: str = "doc_id", text_col: str = "tex
     """
     kept = _with_groups(docs.select(F.struct("*").alias("row"), F.col(id_col).alias("id"),
                                     F.col(text_col).alias("text")), 16, sha256).where("kept")
-    lone = kept.where("group_size = 1").select("row.*")
-    first = kept.where("group_size > 1").groupBy("digest").agg(F.first("row").alias("row"))
-    return lone.unionByName(first.select("row.*"))
+    # Only rows that share an id, or have none, can still meet here.
+    same = Window.partitionBy("digest", "keep_id").orderBy("keep_id")
+    return kept.withColumn("n", F.row_number().over(same)).where("n = 1").select("row.*")
 
 
 def _with_groups(rows: DataFrame, salts: int, digest: Callable[[Column], Column]) -> DataFrame:
