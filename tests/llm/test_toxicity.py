@@ -45,6 +45,27 @@ def test_held_out_accuracy(spark):
     assert right >= 290
 
 
+def test_insults_that_start_like_clean_words(spark):
+    # Made-up insults; every clean text has words that share their first letters.
+    pairs = [("grumbol", "grumling"), ("snarkle", "snarfen"), ("zot", "zotter")]
+
+    def texts(n, seed):
+        for i, (_, text, toxic) in enumerate(made_up_texts(n, seed)):
+            insult, clean = pairs[i // 5 % 3]
+            words = [w for w in text.split() if not w.startswith(INSULTS) and w != "you"]
+            yield i + seed * 10_000, " ".join([*words, insult if toxic else clean]), toxic
+
+    train, test = list(texts(600, 3)), list(texts(300, 4))
+    docs = spark.createDataFrame([(i, t) for i, t, _ in train], "doc_id long, text string")
+    model = fit(docs, spark.createDataFrame([(i, y) for i, _, y in train], "doc_id long, label int"))
+    for insult, clean in pairs:
+        found = [dict(zip(FEATURES, features(w, model.stems)))["insults"] for w in (insult, clean)]
+        assert found == [1, 0]
+    scored = model.score(spark.createDataFrame([(i, t) for i, t, _ in test], docs.schema)).collect()
+    truth = {i: y for i, _, y in test}
+    assert sum((r.score >= 0.5) == truth[r.row.doc_id] for r in scored) >= 290
+
+
 @pytest.mark.parametrize("label", [[], [0] * 9, [1] * 9])
 def test_nothing_to_learn(spark, label):
     docs = spark.createDataFrame([(i, "a b") for i in range(9)], "doc_id long, text string")

@@ -1,7 +1,8 @@
 """Calibrated toxicity scores from a few dense features of whole texts.
 
-Insults are found by their stems, which are learned from labelled documents: inflected and compound
-forms, and letters replaced by look-alikes, count for their stem. Gradient-boosted trees score the
+Insults are found by whole words and stems, which are learned from labelled documents: inflected and
+compound forms count for a stem where it marks toxic texts as surely as its words do, and letters
+replaced by look-alikes count as those letters. Gradient-boosted trees score the
 features, and an isotonic curve, fitted on labelled documents that the trees haven't seen, turns
 their output into a probability. Neither ids nor any column but the text has a part in a score.
 """
@@ -11,6 +12,7 @@ from __future__ import annotations
 import re
 from collections.abc import Iterable
 from dataclasses import dataclass
+from functools import lru_cache
 
 import numpy as np
 import pandas as pd
@@ -22,8 +24,7 @@ from pyspark.sql import functions as F
 
 from tillroll.llm.storage import saved
 
-STEM_LETTERS = 4
-STEM_LIMIT = 5000
+STEM_LETTERS = range(4, 13)  # whole words may have any length
 MAX_LABELLED = 60_000
 NEAR = 4  # words between an insult and the person it may be meant for
 
@@ -46,13 +47,31 @@ def _word_of(token: str) -> str:
     return token if token.isalpha() else token.translate(LOOK_ALIKES)
 
 
+def _forms(word: str) -> set[str]:
+    """The stems a word may count for, and the word itself, which ends in a space."""
+    return {word[:n] for n in STEM_LETTERS if n <= len(word)} | {word + " "}
+
+
+@lru_cache(maxsize=4)
+def _by_start(stems: frozenset[str]) -> dict[str, tuple[str, ...]]:
+    found: dict[str, tuple[str, ...]] = {}
+    for stem in stems:
+        start = stem[:STEM_LETTERS[0]].rstrip()
+        found[start] = (*found.get(start, ()), stem)
+    return found
+
+
 def features(text: str | None, stems: Iterable[str]) -> list[float]:
-    """The values named in FEATURES. NULL counts as empty; all are then 0."""
+    """The values named in FEATURES. NULL counts as empty; all are then 0.
+
+    A word is an insult if it starts with one of ``stems``; one that ends in a space is a whole word.
+    """
     text = text or ""
     raw = WORD.findall(text)
     words = [_word_of(w) for w in map(str.lower, raw)]
     n = max(1, len(words))
-    hits = [i for i, w in enumerate(words) if w[:STEM_LETTERS] in stems]
+    known, start = _by_start(frozenset(stems)), STEM_LETTERS[0]
+    hits = [i for i, w in enumerate(words) if w[:start] in known and f"{w} ".startswith(known[w[:start]])]
     you = sum(w in SECOND_PERSON for w in words)
     near = sum(not SECOND_PERSON.isdisjoint(words[max(0, i - NEAR):i + NEAR + 1]) for i in hits)
     signs = np.bincount(np.frombuffer(text.encode("utf-8", "replace"), np.uint8), minlength=256)
@@ -72,20 +91,32 @@ def _features_of(text: Column, stems: frozenset[str]) -> Column:
 
 
 def insult_stems(texts: DataFrame, toxic: int) -> frozenset[str]:
-    """First letters of words that mark toxic texts; ``texts`` has ``text`` and ``label``.
+    """Words and stems that mark toxic texts; ``texts`` has ``text`` and ``label``.
 
-    A stem needs one in a hundred of the ``toxic`` texts, 4 at least, and nine out of ten of the
-    texts with it must be toxic.
+    Each needs one in a hundred of the ``toxic`` texts, 4 at least, and nine out of ten of the texts
+    with it must be toxic. A stem must also be as sure a mark as every such word that starts with it.
     """
     @F.pandas_udf("array<string>")
-    def stems(column: pd.Series) -> pd.Series:
-        return column.map(lambda t: list({_word_of(w)[:STEM_LETTERS] for w in WORD.findall((t or "").lower())
-                                          if len(w) >= STEM_LETTERS}))
+    def forms(column: pd.Series) -> pd.Series:
+        return column.map(lambda t: list(set().union(*map(_forms, {
+            _word_of(w) for w in WORD.findall((t or "").lower())}))))
 
-    counts = texts.select(F.explode(stems("text")).alias("stem"), "label").groupBy("stem").agg(
+    counts = texts.select(F.explode(forms("text")).alias("form"), "label").groupBy("form").agg(
         F.sum("label").alias("toxic"), F.count(F.lit(1)).alias("n"))
     found = counts.where((F.col("toxic") >= max(4, toxic / 100)) & (F.col("toxic") >= 0.9 * F.col("n")))
-    return frozenset(r.stem for r in found.orderBy(F.desc("toxic"), "stem").limit(STEM_LIMIT).collect())
+    return _surest({r.form: r.toxic / r.n for r in found.collect()})
+
+
+def _surest(shares: dict[str, float]) -> frozenset[str]:
+    """Words, and stems whose share of toxic texts is no lower than that of their words."""
+    needed: dict[str, float] = {}
+    for word in shares:
+        if word.endswith(" "):
+            for stem in _forms(word[:-1]):
+                needed[stem] = max(needed.get(stem, 0.0), shares[word])
+    kept = {form for form, share in shares.items() if share >= needed.get(form, 0.0)}
+    # What starts with a shorter stem is found by that one.
+    return frozenset(form for form in kept if not any(form[:n] in kept for n in STEM_LETTERS if n < len(form)))
 
 
 @dataclass
