@@ -48,6 +48,16 @@ def test_mix_meets_targets(spark):
     assert Counter(r.doc_id for r in used.collect() if r.doc_id not in (5, None)) == want
 
 
+def test_short_documents_fill_the_gap_before_a_huge_one(spark):
+    rows = [(10_000 * s + i, "w " * (4 if i else 4000), f"s{s:02}") for s in range(12) for i in range(2001)]
+    rows += [(200_000 + i, "w " * 100, "z") for i in range(480)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, source string")
+    chosen, sources = mix(measured(docs, F.array("source")), lambda names: [20 if s == "z" else 1 for s in names])
+    taken = {r.sources: r.n for r in chosen.groupBy("sources").agg(F.sum(F.col("size") * F.col("copies")).alias("n")).collect()}
+    for name, (_, target) in sources.items():
+        assert 0 <= target - taken[f'["{name}"]'] < (100 if name == "z" else 4)
+
+
 def test_shared_documents_and_empty_tables(spark):
     docs = spark.createDataFrame([(i, "w " * 10, ["x", "y"] if i % 2 else ["x"]) for i in range(100)] + [
         (200, "alone", None), (201, "alone", [])], "doc_id long, text string, sources array<string>")

@@ -21,7 +21,6 @@ from pyspark.sql import functions as F
 from tillroll.llm.storage import saved
 
 DOCUMENTS_PER_BLOCK = 5000
-LAST_CHOICES = 200
 WORDS = r"[^\x20\x09-\x0D]+"
 
 
@@ -135,7 +134,7 @@ def _chosen(items: DataFrame, plan: DataFrame) -> DataFrame:
     """Lays the documents of a set end to end in drawn order, as often as the wanted words ask.
 
     Documents that end within the wanted words are in; the gap before the one that doesn't is
-    filled with smaller ones from behind it.
+    filled with smaller ones from behind it, until none of them fits any more.
     """
     rank = F.shiftrightunsigned("draw", 33)
     block = F.floor(rank * F.col("blocks") / F.lit(2**31))
@@ -155,20 +154,41 @@ def _chosen(items: DataFrame, plan: DataFrame) -> DataFrame:
 
     gaps = placed.groupBy("sources").agg((F.max("rest") - F.coalesce(F.sum(F.when(
         F.col("once_more"), F.col("size"))), F.lit(0))).alias("gap"))
-    nearest = Window.partitionBy("sources").orderBy("start")
+    # Sections hold a bounded number of documents of one size.
     behind = placed.where(~F.col("once_more") & (F.col("size") > 0)).join(F.broadcast(gaps), "sources").where(
-        "size <= gap").withColumn("n", F.row_number().over(nearest)).where(F.col("n") <= LAST_CHOICES)
-    largest = F.reverse(F.array_sort(F.collect_list(F.struct("size", "start"))))
-    empty = F.array().cast("array<bigint>")
-    fill = F.aggregate(largest, F.struct(F.max("gap").alias("left"), empty.alias("starts")),
-                       lambda got, doc: F.when(doc["size"] <= got["left"], F.struct(
-                           (got["left"] - doc["size"]).alias("left"),
-                           F.array_append(got["starts"], doc["start"]).alias("starts"))).otherwise(got))
-    fillers = behind.groupBy("sources").agg(fill["starts"].alias("starts"))
-    return placed.join(F.broadcast(fillers), "sources", "left").select(
+        "size <= gap").withColumn("section", F.floor(F.col("start") / (DOCUMENTS_PER_BLOCK * F.col("size"))))
+    counts = saved(behind.groupBy("sources", "size", "section").agg(
+        F.count(F.lit(1)).alias("n"), F.max("gap").alias("gap")), "mix-gaps")
+    fillers = _fillers(counts.groupBy("sources", "size").agg(F.sum("n").alias("n"), F.max("gap").alias("gap")))
+    # Of each size the nearest ones are taken: all up to the start of the last.
+    earlier = F.coalesce(F.sum("n").over(before.partitionBy("sources", "size").orderBy("section")), F.lit(0))
+    sections = counts.join(F.broadcast(fillers), ["sources", "size"]).withColumn("take", F.col("take") - earlier).where(
+        "take > 0").select("sources", "size", "section", "take")
+    nearest = Window.partitionBy("sources", "size", "section").orderBy("start")
+    last = behind.join(F.broadcast(sections), ["sources", "size", "section"]).withColumn(
+        "n", F.row_number().over(nearest)).where("n <= take").groupBy("sources", "size").agg(F.max("start").alias("last"))
+    return placed.join(F.broadcast(last), ["sources", "size"], "left").select(
         "id", "size", "sources", (F.col("whole") + F.when(
-            F.col("once_more") | ((F.col("size") > 0) & F.coalesce(F.array_contains(
-                "starts", F.col("start")), F.lit(False))), 1).otherwise(0)).cast("int").alias("copies"))
+            F.col("once_more") | (F.col("start") <= F.col("last")), 1).otherwise(0)).cast("int").alias("copies"))
+
+
+def _fillers(sizes: DataFrame) -> DataFrame:
+    """How many documents of each size (``take``) fill the ``gap`` of their set, largest first.
+
+    ``sizes`` has the number ``n`` of documents of each set and size. What isn't taken is larger
+    than what remains of the gap.
+    """
+    largest = F.reverse(F.array_sort(F.collect_list(F.struct("size", "n"))))
+    none = F.array().cast("array<struct<size: bigint, take: bigint>>")
+
+    def add(got: Column, docs: Column) -> Column:
+        take = F.least(docs["n"], F.floor(got["left"] / docs["size"]))
+        return F.when(docs["size"] <= got["left"], F.struct(
+            (got["left"] - take * docs["size"]).alias("left"), F.array_append(got["takes"], F.struct(
+                docs["size"].alias("size"), take.alias("take"))).alias("takes"))).otherwise(got)
+
+    fill = F.aggregate(largest, F.struct(F.max("gap").alias("left"), none.alias("takes")), add)
+    return sizes.groupBy("sources").agg(fill["takes"].alias("takes")).select("sources", F.inline("takes"))
 
 
 def mixed_documents(docs: DataFrame, sources: Column, weigh, id_col: str = "doc_id", text_col: str = "text",
