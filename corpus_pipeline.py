@@ -30,9 +30,7 @@ def remove_copies(spark: SparkSession, docs: DataFrame, source_dir: str) -> Data
 
 def remove_near_copies(spark: SparkSession, docs: DataFrame, source_dir: str) -> DataFrame:
     """Keeps the first of each group of documents with similar texts; those without an id stay."""
-    groups = near_copies.near_copies(docs)
-    later = groups.where("group_id != doc_id").select(F.col("doc_id").alias("later")).distinct()
-    return docs.join(later, docs["doc_id"] == later["later"], "left_anti")
+    return near_copies.without_near_copies(docs)
 
 
 def mix_sources(spark: SparkSession, docs: DataFrame, source_dir: str) -> DataFrame:

@@ -74,3 +74,14 @@ def test_pruning_keeps_pairs_above_the_threshold():
         assert len(left) >= least * 4000
     far = (draw.random((4000, 180)) > 0.4).astype(np.uint16)
     assert not len(nc.probable_pairs(np.concatenate([0 * far, far]), np.arange(4000), np.arange(4000, 8000))[0])
+
+
+def test_different_texts_of_one_id(spark):
+    texts = [" ".join(f"{name}{i}" for i in range(60)) for name in "abc"]
+    rows = [(1, texts[0]), (2, texts[1]), (2, texts[0] + " end"), (3, texts[1] + " end"), (4, texts[2]),
+            (4, texts[2] + " end"), (None, texts[0])]
+    docs = spark.createDataFrame(rows, "doc_id long, text string")
+    got = sorted((r.doc_id, r.group_id, r.links) for r in nc.near_copies(docs).collect())
+    assert got == [(1, 1, 1), (2, 1, 1), (2, 2, 1), (3, 2, 1), (4, 4, 1), (4, 4, 1)]
+    kept = [tuple(r) for r in nc.without_near_copies(docs).collect()]
+    assert {rows[0], rows[1], rows[6]} < set(kept) and sorted(i or 0 for i, _ in kept) == [0, 1, 2, 4]

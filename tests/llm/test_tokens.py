@@ -15,7 +15,7 @@ from tillroll.llm.token_lengths import (length_histogram, length_quantiles, limi
 
 # Made up for the test: NULL, blanks of all kinds, special-token strings, ties and a long text.
 TEXTS = [None, "", " ", "a  b\n c", "it's  I'm 12 3!! ?", "é  ü \U0001f600", "same text", "same text",
-         "a\n \nb ", "word " * 3000, "tail", *(f"number {i} " * i for i in range(60))]
+         "a\n \nb ", "one<|endoftext|> two <|endoftext|>", "word " * 3000, "tail", *(f"number {i} " * i for i in range(60))]
 SCHEMA = "doc_id long, text string, length string, start int"
 
 

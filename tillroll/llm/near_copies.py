@@ -19,7 +19,7 @@ from math import comb
 import numpy as np
 import pyarrow as pa
 import xxhash
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tillroll.llm.storage import saved
@@ -150,7 +150,7 @@ def _each_piece(table: pa.Table) -> Iterator[tuple[pa.Table, np.ndarray, np.ndar
     table = table.sort_by([("piece", "ascending"), ("node", "ascending")])
     piece, node = table["piece"].to_numpy(), table["node"].to_numpy()
     once = (np.diff(piece, prepend=piece[0] - 1) != 0) | (np.diff(node, prepend=node[0] - 1) != 0)
-    table, piece = table.filter(pa.array(once)), piece[once]  # ids that repeat
+    table, piece = table.filter(pa.array(once)), piece[once]  # rows that repeat
     cuts = np.flatnonzero(np.diff(piece)) + 1
     for a, b in zip([0, *cuts], [*cuts, len(piece)]):
         rows = table.slice(a, b - a)
@@ -189,13 +189,13 @@ def _verified_links(table: pa.Table) -> pa.Table:
 
 
 def _described(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    for batch in batches:
+    for batch in batches:  # id, text_key, text
         digests, signatures = [], []
-        for runs in run_sets(batch.column(1)):
+        for runs in run_sets(batch.column(2)):
             digests.append(xxhash.xxh128_digest(runs.tobytes()) if len(runs) else None)
             signatures.append(signature(runs).tobytes())
-        yield pa.RecordBatch.from_arrays([batch.column(0), pa.array(digests, pa.binary()),
-                                          pa.array(signatures, pa.binary())], ["id", "digest", "signature"])
+        yield pa.RecordBatch.from_arrays([batch.column(0), batch.column(1), pa.array(digests, pa.binary()), pa.array(
+            signatures, pa.binary())], ["id", "text_key", "digest", "signature"])
 
 
 def _band_keys(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -216,14 +216,38 @@ def near_copies(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text")
     (smallest id that links of similar texts lead to) and ``links`` (other rows with a similar
     text, copies included). Words are runs of letters and digits; case and punctuation don't matter.
     Texts of fewer than five words are alike only if equal, and texts without words are like no
-    other. Where rows repeat an id with different texts, one of these texts stands for the id.
+    other. Rows that repeat an id with different texts are told apart.
+    """
+    return _grouped(docs, id_col, text_col).select(
+        F.col("row.id").alias(id_col), F.col("copy.id").alias("copy_id"), F.col("head.id").alias("group_id"), "links")
+
+
+def without_near_copies(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
+    """The rows of ``docs`` without those whose text is similar to that of a smaller id.
+
+    Of different similar texts with the same id, one stays. Rows without an id stay.
     """
+    later = _grouped(docs, id_col, text_col).where("row != head").select("row.*").distinct()
+    same = (docs[id_col] == later["id"]) & (_text_key(docs[text_col]) == later["text_key"])
+    return docs.join(later, same, "left_anti")
+
+
+def _text_key(text: Column) -> Column:
+    return F.xxhash64(F.coalesce(text, F.lit("")))
+
+
+def _grouped(docs: DataFrame, id_col: str, text_col: str) -> DataFrame:
+    """``row``, the first ``copy`` of its text and the ``head`` of its group, each as ``id`` and
+    ``text_key``, and ``links``."""
     texts = docs.where(F.col(id_col).isNotNull()).select(
-        F.col(id_col).cast("bigint").alias("id"), F.coalesce(F.col(text_col), F.lit("")).alias("text"))
-    described = saved(texts.mapInArrow(_described, "id long, digest binary, signature binary"), "text-signatures")
+        F.col(id_col).cast("bigint").alias("id"), _text_key(F.col(text_col)).alias("text_key"),
+        F.coalesce(F.col(text_col), F.lit("")).alias("text"))
+    described = saved(texts.mapInArrow(
+        _described, "id long, text_key long, digest binary, signature binary"), "text-signatures")
+    row = F.struct("id", "text_key")
     nodes = saved(described.where("digest IS NOT NULL").groupBy("digest").agg(
-        F.min("id").alias("node"), F.count(F.lit(1)).alias("copies"),
-        F.min_by("signature", "id").alias("signature")), "text-nodes")
+        F.min(row).alias("copy"), F.count(F.lit(1)).alias("copies"), F.min_by("signature", "id").alias("signature")
+    ).withColumn("node", F.xxhash64("digest")), "text-nodes")
 
     keys = nodes.select("node", "signature").mapInArrow(_band_keys, "bucket long, node long")
     buckets = keys.groupBy("bucket").agg(F.count(F.lit(1)).alias("size"), F.bit_xor(F.xxhash64("node")).alias("members"))
@@ -235,15 +259,17 @@ def near_copies(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text")
     clusters = saved(bipartite_components(candidates, "node", "root"), "text-clusters")
 
     sizes = clusters.groupBy("component").agg(F.count(F.lit(1)).alias("size"))
-    members = clusters.join(sizes, "component").join(nodes.drop("digest"), "node")
+    members = clusters.join(sizes, "component").join(
+        nodes.select("node", "copy.*", "copies", "signature"), "node")
     pieces = _pieces(saved(members, "cluster-members"), "component", "size", TEXTS_PER_TASK).join(
-        texts, F.col("node") == F.col("id")).drop("id")
+        texts, ["id", "text_key"]).drop("id", "text_key")
     links = saved(pieces.groupBy("task").applyInArrow(_verified_links, "node long, root long, links long"), "text-links")
     groups = bipartite_components(links.select("node", "root"), "node", "root")
-    found = groups.join(links.groupBy("node").agg(F.sum("links").alias("links")), "node").withColumnRenamed(
-        "component", "group_id")
-    by_digest = nodes.select("digest", "node", "copies").join(found, "node", "left")
-    return described.select("id", "digest").join(by_digest, "digest", "left").select(
-        F.col("id").alias(id_col), F.coalesce("node", "id").alias("copy_id"),
-        F.coalesce("group_id", "node", "id").alias("group_id"),
+    found = saved(groups.join(links.groupBy("node").agg(F.sum("links").alias("links")), "node").join(
+        nodes.select("node", "copy"), "node"), "text-groups")
+    heads = found.groupBy("component").agg(F.min("copy").alias("head"))
+    by_digest = nodes.select("digest", "node", "copy", "copies").join(
+        found.drop("copy").join(heads, "component"), "node", "left")
+    return described.select(row.alias("row"), "digest").join(by_digest, "digest", "left").select(
+        "row", F.coalesce("copy", "row").alias("copy"), F.coalesce("head", "copy", "row").alias("head"),
         (F.coalesce("links", F.lit(0)) + F.coalesce("copies", F.lit(1)) - 1).alias("links"))
