@@ -108,3 +108,16 @@ def test_parallel_fetch_with_file_backed_api(spark, tmp_path):
     assert records == {0: "S-0", 1: "S-1", 4: "S-4"}
     assert sorted(r.store_number for r in stores_without_usable_response(calls).collect()) == [2, 3]
     calls.unpersist()
+
+
+def test_parallel_fetch_with_retries(spark):
+    # A made-up store API: store 0 answers at the second try, store 1 was never called.
+    from datetime import datetime
+
+    from tillroll.sources.rest import fetch_store_pages
+    tries = [(503, None, datetime(2024, 1, 1)), (200, '{"index": 0, "store_code": "S-0"}', datetime(2024, 1, 2))]
+    calls = fetch_store_pages(spark, 2, lambda n: [] if n else tries)
+    assert sorted((r.store_number, r.http_status, r.body, r.fetched_at) for r in calls.collect()) == [
+        (0, 200, *tries[1][1:]), (0, 503, *tries[0][1:])]
+    record = fetch_store_records(calls).first()
+    assert (record.store_code, record.attempts, record.fetched_at) == ("S-0", 2, tries[1][2])
