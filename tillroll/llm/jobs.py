@@ -8,7 +8,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tillroll.llm import bit_search, exact_dedup, interpolated_lm, near_copies, packing, source_mix, token_lengths, toxicity, url_rules
+from tillroll.llm import bit_search, exact_dedup, interpolated_lm, language_id, near_copies, packing, source_mix, token_lengths, toxicity, url_rules
 from tillroll.llm.encoding import default_tokenizer
 from tillroll.llm.storage import saved
 
@@ -101,3 +101,12 @@ def text_likelihoods(spark: SparkSession, source_dir: str) -> DataFrame:
 def similar_documents(spark: SparkSession, source_dir: str) -> DataFrame:
     """Every document's group of near copies and the number of its links."""
     return near_copies.near_copies(_table(spark, source_dir, "documents"))
+
+
+def document_languages(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Every document's language, learned from the known languages of three quarters of them."""
+    docs = _table(spark, source_dir, "documents")
+    held_out = F.crc32(F.col("doc_id").cast("string")) % 4 == 2
+    model = language_id.fit(docs.where(~held_out))
+    found = model.predict(docs.select("doc_id", "text")).select("row.doc_id", "language", "score")
+    return found.select("doc_id", held_out.alias("held_out"), F.col("language").alias("lang_pred"), "score")
