@@ -2,7 +2,7 @@
 
 import hashlib
 import re
-from collections import defaultdict
+from collections import Counter, defaultdict
 
 from pyspark.sql import functions as F
 
@@ -50,3 +50,19 @@ def test_missing_ids_and_empty_tables(spark):
     assert sorted(map(str, without_copies(docs).collect())) == [
         "Row(doc_id=3, text='b')", "Row(doc_id=None, text='a')"]
     assert copy_groups(docs.limit(0)).count() == without_copies(docs.limit(0)).count() == 0
+
+
+def test_copies_of_a_common_text_spread_over_tasks(spark):
+    texts = F.when(F.col("id") % 2 == 0, "the same").otherwise(F.concat(F.lit("text "), F.floor(F.col("id") / 4)))
+    docs = spark.range(8000).select(F.col("id").alias("doc_id"), texts.alias("text"))
+    adaptive = spark.conf.get("spark.sql.adaptive.enabled")
+    spark.conf.set("spark.sql.adaptive.enabled", "false")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        found = copy_groups(docs).select("keep_id", "group_size", F.spark_partition_id().alias("task")).collect()
+    finally:
+        spark.conf.set("spark.sql.adaptive.enabled", adaptive)
+        spark.conf.unset("spark.sql.autoBroadcastJoinThreshold")
+    tasks = Counter(r.task for r in found)
+    assert sum(r.group_size == 4000 and r.keep_id == 0 for r in found) == 4000 and len(found) == 8000
+    assert max(tasks.values()) < 1.3 * 8000 / 8

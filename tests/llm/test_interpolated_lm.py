@@ -52,7 +52,7 @@ def test_model_beats_baseline_on_unseen_texts(spark, texts):
 def test_blocks_and_buckets_do_not_matter(spark, texts, monkeypatch):
     whole = scored(spark, texts, F.lit(True))
     monkeypatch.setattr(lm, "BLOCK_TOKENS", 500)
-    monkeypatch.setattr(lm, "ENTRIES_PER_BUCKET", 3000)
+    monkeypatch.setattr(lm, "ENTRIES_AT_ONCE", 70)
     for a, b in zip(whole, scored(spark, texts, F.lit(True))):
         assert a == pytest.approx(b, rel=1e-9)
 

@@ -4,7 +4,8 @@ Texts are compared after every run of blanks became one space. Copies are combin
 steps: inside each input partition, then per digest and salt, then per digest. A text with a
 million copies is thus one row per partition after the first step and one row per salt after the
 second. The full text is part of the grouping key in each step, so a digest only decides where
-texts meet, never whether they are equal.
+texts meet, never whether they are equal. When rows then look up their group, the few groups that
+hold many of the rows come to them instead, so those rows needn't meet anywhere.
 """
 
 from __future__ import annotations
@@ -20,6 +21,8 @@ from tillroll.llm.storage import saved
 # replacing every run.
 UNEVEN_BLANKS = r"\x20[\x20\x09-\x0D]+|[\x09-\x0D][\x20\x09-\x0D]*"
 
+LARGE_GROUPS = 1000  # at most so many groups hold more than one in so many of the repeated rows
+
 
 def single_spaced(text: Column) -> Column:
     """``text`` with every run of ASCII blanks as one space; NULL becomes the empty text."""
@@ -71,7 +74,7 @@ def _with_groups(rows: DataFrame, salts: int, digest: Callable[[Column], Column]
                                     F.min("keep_id").alias("keep_id"),
                                     F.sum("group_size").alias("group_size"))
         .where("texts > 1 OR group_size > 1"), "copy-groups")
-    found = keyed.select("row", "id", "digest").join(repeated, "digest", "left")
+    found = _looked_up(keyed.select("row", "id", "digest"), repeated)
     out = _described(found.where("texts IS NULL OR texts = 1"))
     clashing = repeated.where("texts > 1").select("digest")
     if not clashing.isEmpty():
@@ -82,6 +85,18 @@ def _with_groups(rows: DataFrame, salts: int, digest: Callable[[Column], Column]
     return out
 
 
+def _looked_up(rows: DataFrame, groups: DataFrame) -> DataFrame:
+    """``rows`` with their group, if any."""
+    size = groups.agg(F.sum("group_size")).head()[0] or 0
+    group = F.struct("texts", "keep_id", "group_size")
+    large = groups.where(F.col("group_size") * LARGE_GROUPS > size).select("digest", group.alias("large"))
+    rows = rows.join(F.broadcast(large), "digest", "left")
+    # Rows of large groups have theirs already and spread by a short key that matches no digest.
+    key = F.when(F.col("large").isNull(), F.col("digest")).otherwise(F.unhex(F.hex(F.xxhash64("row"))))
+    found = rows.withColumn("key", key).join(groups.select(F.col("digest").alias("key"), group.alias("group")), "key", "left")
+    return found.withColumn("group", F.coalesce("large", "group")).select("row", "id", "digest", "group.*")
+
+
 def _combine(rows: DataFrame, size: Column) -> DataFrame:
     return rows.groupBy("digest", "text").agg(F.min("keep_id").alias("keep_id"),
                                               size.alias("group_size"))

@@ -26,7 +26,7 @@ from tillroll.llm.storage import saved
 from tillroll.llm.words import END, hashed_words
 
 BLOCK_TOKENS = 1_000_000
-ENTRIES_PER_BUCKET = 1_000_000
+ENTRIES_AT_ONCE = 1_000_000
 TEXTS_AT_ONCE = 500
 DELETED_SHARE = 10  # one in so many training texts only serves to learn the weights
 COUNTED, DELETED, OTHER = 0, 1, 2  # what a text is used for
@@ -59,10 +59,10 @@ def _blocks(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         rank[by_count] = np.arange(len(words), dtype=np.uint32)
         open_[use], held[use] = [], 0
         return pa.RecordBatch.from_arrays([
-            pa.array([number], pa.int64()), pa.array([use], pa.int32()), pa.array([len(tokens)], pa.int64()),
+            pa.array([number], pa.int64()), pa.array([use], pa.int32()),
             pa.array([ids.tolist()], pa.list_(pa.int64())), pa.array([sizes.tolist()], pa.list_(pa.int64())),
             pa.array([to_bytes(words[by_count])], pa.binary()), pa.array([to_bytes(rank[codes])], pa.binary()),
-        ], ["block", "use", "tokens", "ids", "sizes", "words", "codes"])
+        ], ["block", "use", "ids", "sizes", "words", "codes"])
 
     parts = (batch.slice(i, TEXTS_AT_ONCE) for batch in batches for i in range(0, len(batch), TEXTS_AT_ONCE))
     for batch in parts:
@@ -81,21 +81,46 @@ def _blocks(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 
 
 class Block:
-    """The words and word pairs of a block, each in the order of its key."""
+    """The words of a block and the word pairs that its tokens end."""
 
     def __init__(self, words: bytes, codes: bytes):
         self.words, self.codes = from_bytes(words, np.uint64), from_bytes(codes, np.uint32)
-        end = np.flatnonzero(self.words == END)[0]
-        before = np.concatenate([[end], self.codes[:-1]]).astype(np.uint64)
-        pairs, self.pair_of, self.pair_counts = np.unique(
-            before * np.uint64(len(self.words)) + self.codes, return_inverse=True, return_counts=True)
-        self.first, self.second = np.divmod(pairs, np.uint64(len(self.words)))
-        self.keys = {WORD: self.words, PAIR: _mixed(self.words[self.first] * np.uint64(0x9E3779B97F4A7C15)
-                                                    + self.words[self.second])}
-        self.order = {kind: np.argsort(keys, kind="stable") for kind, keys in self.keys.items()}
 
-    def counts(self, kind: int) -> np.ndarray:
-        return self.pair_counts if kind == PAIR else np.bincount(self.codes, minlength=len(self.words))
+    def pairs(self) -> np.ndarray:
+        """For every token the number of its pair: the word before times the number of words, plus its own."""
+        pairs = np.empty(len(self.codes), np.uint64)
+        pairs[0] = np.flatnonzero(self.words == END)[0]
+        pairs[1:] = self.codes[:-1]
+        pairs *= np.uint64(len(self.words))
+        pairs += self.codes
+        return pairs
+
+    def pair_keys(self, pairs: np.ndarray) -> np.ndarray:
+        first, second = np.divmod(pairs, np.uint64(len(self.words)))
+        return _mixed(self.words[first] * np.uint64(0x9E3779B97F4A7C15) + self.words[second])
+
+    def entries(self) -> Iterator[tuple[int, np.ndarray, np.ndarray]]:
+        """Kind, sorted keys and counts: first of the words, then of the pairs."""
+        order = np.argsort(self.words)
+        yield WORD, self.words[order], np.bincount(self.codes, minlength=len(order)).astype(np.uint32)[order]
+        pairs = self.pairs()
+        pairs.sort()
+        starts = np.flatnonzero(np.append(True, pairs[1:] != pairs[:-1]))
+        counts = np.diff(starts, append=len(pairs)).astype(np.uint32)
+        keys = self.pair_keys(pairs[starts])
+        del pairs, starts
+        order = np.argsort(keys)
+        yield PAIR, keys[order], counts[order]
+
+
+class CountedBlock(Block):
+    """A block whose distinct pairs can be given their corpus counts."""
+
+    def __init__(self, block: pa.Table):
+        super().__init__(block["words"][0].as_py(), block["codes"][0].as_py())
+        pairs, self.pair_of, self.pair_counts = np.unique(self.pairs(), return_inverse=True, return_counts=True)
+        self.first, self.second = np.divmod(pairs, np.uint64(len(self.words)))
+        self.order = {WORD: np.argsort(self.words), PAIR: np.argsort(self.pair_keys(pairs))}
 
     def totals(self, answers: pa.Table) -> dict[tuple[int, int], np.ndarray]:
         """Corpus counts for (kind, use), in the order of this block's words or pairs."""
@@ -103,7 +128,7 @@ class Block:
         for kind in (WORD, PAIR):
             mine = answers.filter(pc.equal(answers["kind"], kind))
             for use, name in ((COUNTED, "counted"), (DELETED, "deleted")):
-                found = out[kind, use] = np.empty(len(self.keys[kind]), np.int64)
+                found = out[kind, use] = np.empty(len(self.order[kind]), np.int64)
                 found[self.order[kind]] = np.concatenate([from_bytes(b, np.int64) for b in mine[name].to_pylist()])
         return out
 
@@ -118,39 +143,54 @@ def _mixed(keys: np.ndarray) -> np.ndarray:
 def _requests(buckets: int):
     """Sends the distinct keys of each block, with their counts, to the buckets that add them up."""
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            for row in batch.to_pylist():
-                block = Block(row["words"], row["codes"])
-                for kind, order in block.order.items():
-                    keys, counts = block.keys[kind][order], block.counts(kind)[order]
-                    bucket = ((keys >> np.uint64(32)) * np.uint64(buckets)) >> np.uint64(32)
-                    cuts = np.flatnonzero(np.diff(bucket, prepend=np.uint64(2**63)))
-                    parts = list(zip(cuts, [*cuts[1:], len(keys)]))
-                    yield pa.RecordBatch.from_arrays([
-                        pa.array([kind] * len(parts), pa.int32()), pa.array(bucket[cuts].astype(np.int64)),
-                        pa.array([row["block"]] * len(parts), pa.int64()), pa.array([row["use"]] * len(parts), pa.int32()),
-                        pa.array([to_bytes(np.diff(keys[a:b], prepend=np.uint64(0))) for a, b in parts], pa.binary()),
-                        pa.array([to_bytes(counts[a:b].astype(np.int64)) for a, b in parts], pa.binary()),
-                    ], ["kind", "bucket", "block", "use", "keys", "counts"])
+        for row in (batch.slice(i, 1) for batch in batches for i in range(len(batch))):
+            block = Block(row["words"][0].as_py(), row["codes"][0].as_py())
+            for kind, keys, counts in block.entries():
+                bucket = ((keys >> np.uint64(32)) * np.uint64(buckets)) >> np.uint64(32)
+                cuts = np.flatnonzero(np.diff(bucket, prepend=np.uint64(2**63)))
+                bucket = bucket[cuts].astype(np.int64)
+                parts = list(zip(cuts, [*cuts[1:], len(keys)]))
+                yield pa.RecordBatch.from_arrays([
+                    pa.array([kind] * len(parts), pa.int32()), pa.array(bucket),
+                    pa.array([row["block"][0].as_py()] * len(parts), pa.int64()),
+                    pa.array([row["use"][0].as_py()] * len(parts), pa.int32()),
+                    pa.array([to_bytes(np.diff(keys[a:b], prepend=np.uint64(0))) for a, b in parts], pa.binary()),
+                    pa.array([to_bytes(counts[a:b]) for a, b in parts], pa.binary()),
+                ], ["kind", "bucket", "block", "use", "keys", "counts"])
     return run
 
 
 def _added_up(requests: pa.Table) -> pa.Table:
-    """Totals of every key of a bucket, for each block that asked, in the order it asked."""
-    keys = [np.cumsum(from_bytes(k, np.uint64), dtype=np.uint64) for k in requests["keys"].to_pylist()]
-    counts = np.concatenate([from_bytes(c, np.int64) for c in requests["counts"].to_pylist()])
-    use = np.repeat(requests["use"].to_numpy(), [len(k) for k in keys])
-    distinct, place = np.unique(np.concatenate(keys), return_inverse=True)
-    cuts = np.cumsum([len(k) for k in keys])[:-1]
-    totals = {u: np.bincount(place, counts * (use == u), len(distinct)).astype(np.int64) for u in (COUNTED, DELETED)}
-    known, tokens = totals[COUNTED] + totals[DELETED], [0] * len(keys)
-    n_known = tokens.copy()
-    n_known[0], tokens[0] = int((known > 0).sum()), int(known.sum())
-    answer = {u: [to_bytes(part) for part in np.split(t[place], cuts)] for u, t in totals.items()}
+    """Totals of every key of a bucket, for each block that asked, in the order it asked.
+
+    The bucket's range of keys is worked through in slices of about ENTRIES_AT_ONCE entries.
+    """
+    keys = [np.cumsum(from_bytes(k.as_py(), np.uint64), dtype=np.uint64) for k in requests["keys"]]
+    counts = [from_bytes(c.as_py(), np.uint32) for c in requests["counts"]]
+    uses = requests["use"].to_numpy()
+    answers = {use: [np.empty(len(k), np.int64) for k in keys] for use in (COUNTED, DELETED)}
+    low, high = min(k[0] for k in keys), max(k[-1] for k in keys)
+    slices = 1 + sum(map(len, keys)) // ENTRIES_AT_ONCE
+    bounds = low + (high - low) // np.uint64(slices) * np.arange(1, slices, dtype=np.uint64)
+    cuts = np.array([[0, *np.searchsorted(k, bounds), len(k)] for k in keys])
+    n_known = tokens = 0
+    for a, b in zip(cuts.T, cuts.T[1:]):
+        distinct, place = np.unique(np.concatenate([k[i:j] for k, i, j in zip(keys, a, b)]), return_inverse=True)
+        times, use = np.concatenate([c[i:j] for c, i, j in zip(counts, a, b)]), np.repeat(uses, b - a)
+        totals = {u: np.bincount(place, times * (use == u), len(distinct)).astype(np.int64) for u in answers}
+        known = totals[COUNTED] + totals[DELETED]
+        n_known, tokens = n_known + int((known > 0).sum()), tokens + int(known.sum())
+        ends = np.cumsum(b - a)
+        for u, total in totals.items():
+            found = total[place]
+            for answer, i, j, end in zip(answers[u], a, b, ends):
+                answer[i:j] = found[end - (j - i):end]
+    once = np.arange(len(keys)) == 0
     return pa.table({
         "kind": requests["kind"], "bucket": requests["bucket"], "block": requests["block"],
-        "counted": pa.array(answer[COUNTED], pa.binary()), "deleted": pa.array(answer[DELETED], pa.binary()),
-        "known": pa.array(n_known, pa.int64()), "tokens": pa.array(tokens, pa.int64())})
+        "counted": pa.array(map(to_bytes, answers[COUNTED]), pa.binary()),
+        "deleted": pa.array(map(to_bytes, answers[DELETED]), pa.binary()),
+        "known": pa.array(once * n_known), "tokens": pa.array(once * tokens)})
 
 
 def _level(seen: np.ndarray) -> np.ndarray:
@@ -194,9 +234,10 @@ def score_texts(docs: DataFrame, learns: Column, id_col: str = "doc_id", text_co
     use = F.when(~F.coalesce(learns, F.lit(False)), OTHER).when(
         F.pmod(F.xxhash64(id_col), F.lit(DELETED_SHARE)) == 0, DELETED).otherwise(COUNTED)
     blocks = saved(docs.select(id_col, text_col, use.alias("use")).mapInArrow(
-        _blocks, "block long, use int, tokens long, ids array<long>, sizes array<long>, words binary, "
+        _blocks, "block long, use int, ids array<long>, sizes array<long>, words binary, "
                  "codes binary"), "text-blocks")
-    buckets = max(1, (blocks.agg(F.sum("tokens")).head()[0] or 0) // ENTRIES_PER_BUCKET)
+    # As many buckets as other shuffles have partitions: rows sent then grow with the text, not its square.
+    buckets = int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     answers = saved(
         blocks.select("block", "use", "words", "codes").mapInArrow(
             _requests(buckets), "kind int, bucket long, block long, use int, keys binary, counts binary")
@@ -208,7 +249,7 @@ def score_texts(docs: DataFrame, learns: Column, id_col: str = "doc_id", text_co
     uniform = 1 / (known + 1)
 
     def deleted_cells(block: pa.Table, totals: pa.Table) -> pa.Table:
-        here = Block(block["words"][0].as_py(), block["codes"][0].as_py())
+        here = CountedBlock(block)
         found = here.totals(totals)
         seen, both = found[WORD, COUNTED][here.first], found[PAIR, COUNTED]
         word = found[WORD, COUNTED][here.second]
@@ -227,7 +268,7 @@ def score_texts(docs: DataFrame, learns: Column, id_col: str = "doc_id", text_co
     weights = learned_weights([(c, chance(p), chance(w), n) for c, p, w, n in cells.collect()], uniform)
 
     def scored(block: pa.Table, totals: pa.Table) -> pa.Table:
-        here = Block(block["words"][0].as_py(), block["codes"][0].as_py())
+        here = CountedBlock(block)
         found = here.totals(totals)
         word, both = (found[kind, COUNTED] + found[kind, DELETED] for kind in (WORD, PAIR))
         seen = word[here.first]
@@ -244,5 +285,5 @@ def score_texts(docs: DataFrame, learns: Column, id_col: str = "doc_id", text_co
             pa.array(per_text(base[here.codes])), pa.array(per_text(np.log10(chances)[here.pair_of]))],
             names=[id_col, "n_tokens", "n_known", "train_tokens", "base_score", "score"])
 
-    return blocks.drop("use", "tokens").groupBy("block").cogroup(answers.groupBy("block")).applyInArrow(
+    return blocks.drop("use").groupBy("block").cogroup(answers.groupBy("block")).applyInArrow(
         scored, f"`{id_col}` long, n_tokens long, n_known long, train_tokens long, base_score double, score double")
