@@ -15,6 +15,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tillroll.session import checkpoint_root
+
 EARTH_RADIUS_KM = 6371.0
 LEVELS = 20  # cell size 90 / 2**level degrees, from 90 down to about 0.0002
 # At this level a cell is 360 degrees, so the 3x3 block around any point holds the whole globe.
@@ -81,6 +83,7 @@ def nearest_neighbours(points: DataFrame, id_col: str, lat_col: str, lon_col: st
 
     Returns ``id_col``, ``nearest_<id_col>`` and ``distance_km``; points alone get no row.
     """
+    checkpoint_root(points.sparkSession)
     pts = points.select(F.col(id_col).alias("id"), F.col(lat_col).cast("double").alias("lat"),
                         F.col(lon_col).cast("double").alias("lon"))
     # Points at the same coordinates: nearest is the smallest other id at distance 0.

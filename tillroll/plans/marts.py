@@ -17,6 +17,7 @@ from tillroll.plans.reports import SALE_TIME, user_lifetime_value, with_sale_tim
 from tillroll.plans.star import orders_with_level, source_root
 from tillroll.plans.tables import as_retail
 from tillroll.schemas import ORDERS, STORES
+from tillroll.session import checkpoint_root
 from tillroll.sources.rest import parse_store_body
 from tillroll.sources.warehouse import Warehouse
 
@@ -95,6 +96,7 @@ def buyer_scores(spark: SparkSession, source) -> DataFrame:
 
     Equal values get equal scores; a missing value is below every other.
     """
+    checkpoint_root(spark)
     buyers = user_lifetime_value(spark, source).checkpoint()
     total = F.lit(max(1, buyers.count()))
     out = buyers
