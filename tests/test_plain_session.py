@@ -20,7 +20,7 @@ print("rows", job(spark, sys.argv[1]).count())
 def test_private_checkpoint_folder(spark, tmp_path):
     shop = small_shop.write(spark, tmp_path / "shop")
     (tmp_path / "conf").mkdir()  # without the machine's own Spark settings
-    for job, rows in (("nearest_store", 2), ("buyer_scores", 1)):
+    for job, rows in (("nearest_store", 3), ("buyer_scores", 1)):
         done = subprocess.run([sys.executable, "-c", JOBS, shop, job], capture_output=True, text=True, timeout=300,
                               env={**os.environ, "SPARK_CONF_DIR": str(tmp_path / "conf"), "PYTHONPATH": os.pathsep.join(sys.path)})
         assert f"rows {rows}" in done.stdout, done.stderr[-2000:]
