@@ -37,6 +37,9 @@ WAREHOUSE_NAMES = {
     "date_times": "dim_date_times",
 }
 
+# Nearly every sale has a time record of its own: dealt alike, both tables meet without a shuffle.
+BUCKET_KEY = "date_uuid"
+
 TABLE_ORDER = ("orders", "users", "cards", "stores", "products", "date_times")
 
 
@@ -208,7 +211,7 @@ def etl_star(spark: SparkSession, source, warehouse: str | None = None,
     """
     t = as_retail(spark, source)
     wh = Warehouse(spark, warehouse or source_root(spark, "warehouse", t))
-    snapshot = wh.stage(flagged_tables(t))
+    snapshot = wh.stage(flagged_tables(t), buckets=dict.fromkeys(("orders", "date_times"), BUCKET_KEY))
     staged = {n: wh.staged(snapshot, n) for n in TABLE_ORDER}
     failed = failed_cast_counts(staged).groupBy("table_name").agg(
         F.sum("failed_casts").cast("bigint").alias("failed_casts"))
@@ -245,7 +248,8 @@ def publish_warehouse(spark: SparkSession, source, warehouse: str | None = None)
               WAREHOUSE_NAMES["products"]: t.products,
               WAREHOUSE_NAMES["date_times"]: t.date_times}
     wh = Warehouse(spark, warehouse or source_root(spark, "warehouse_tables", t))
-    return wh.publish(tables).select("table_name", "rows_written")
+    buckets = {WAREHOUSE_NAMES[name]: BUCKET_KEY for name in ("orders", "date_times")}
+    return wh.publish(tables, buckets).select("table_name", "rows_written")
 
 
 # -- incremental load and merge ---------------------------------------------------------------

@@ -22,6 +22,8 @@ COMMIT_SCHEMA = T.StructType([
     T.StructField("table_name", T.StringType()),
     T.StructField("rows_written", T.LongType()),
     T.StructField("max_key", T.LongType()),
+    T.StructField("bucket_column", T.StringType()),
+    T.StructField("buckets", T.IntegerType()),
 ])
 
 
@@ -40,21 +42,49 @@ class Warehouse:
         self.spark = spark
         self.root = root.rstrip("/")
         self._own: set[str] = set()
+        self._buckets: dict[tuple[str, str], tuple[str, int]] = {}
 
     def _data(self, snapshot: str, name: str) -> str:
         return f"{self.root}/snapshots/{snapshot}/{name}"
 
-    def stage(self, tables: dict[str, DataFrame], divide_by: tuple[str, ...] = ()) -> str:
+    def stage(self, tables: dict[str, DataFrame], divide_by: tuple[str, ...] = (),
+              buckets: dict[str, str] | None = None) -> str:
         """Write ``tables`` under a new snapshot without making them visible, in folders by the
-        values of the columns ``divide_by``."""
+        values of the columns ``divide_by``.
+
+        ``buckets`` names tables and the column by which each is dealt into sorted files. Tables dealt
+        by a common key join on it without a shuffle.
+        """
         snapshot = new_snapshot_id()
         self._own.add(snapshot)
         for name, df in tables.items():
+            if name in (buckets or {}):
+                self._write_buckets(snapshot, name, df, buckets[name])
+                continue
             if divide_by:
                 df = df.hint("rebalance", *divide_by)
             df.write.mode("errorifexists").partitionBy(*divide_by).parquet(self._data(snapshot, name))
         return snapshot
 
+    def _write_buckets(self, snapshot: str, name: str, df: DataFrame, column: str) -> None:
+        n = int(self.spark.conf.get("spark.sql.shuffle.partitions"))
+        df.repartition(n, column).write.bucketBy(n, column).sortBy(column).option(
+            "path", self._data(snapshot, name)).saveAsTable(self._catalog_name(snapshot, name))
+        self._buckets[snapshot, name] = column, n
+
+    def _catalog_name(self, snapshot: str, name: str) -> str:
+        return f"{name}_{snapshot.replace('-', '_')}"
+
+    def _bucketed(self, snapshot: str, name: str, column: str, n: int) -> DataFrame:
+        """Only tables of the session's catalog know their buckets, so the files are entered there."""
+        table = self._catalog_name(snapshot, name)
+        if not self.spark.catalog.tableExists(table):
+            fields = ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in self.staged(snapshot, name).schema)
+            place = self._data(snapshot, name).replace("\\", "\\\\").replace("'", "\\'")
+            self.spark.sql(f"CREATE TABLE {table} ({fields}) USING parquet CLUSTERED BY (`{column}`) "
+                           f"SORTED BY (`{column}`) INTO {n} BUCKETS LOCATION '{place}'")
+        return self.spark.table(table)
+
     def staged(self, snapshot: str, name: str) -> DataFrame:
         return self.spark.read.parquet(self._data(snapshot, name))
 
@@ -64,19 +94,22 @@ class Warehouse:
             raise ValueError(f"{snapshot} was not staged here")
         folder = self.spark._jvm.org.apache.hadoop.fs.Path(f"{self.root}/snapshots/{snapshot}")
         folder.getFileSystem(self.spark._jsparkSession.sessionState().newHadoopConf()).delete(folder, True)
+        for own, name in [key for key in self._buckets if key[0] == snapshot]:
+            self.spark.sql(f"DROP TABLE IF EXISTS {self._catalog_name(own, name)}")
+            del self._buckets[own, name]
         self._own.remove(snapshot)
 
     def commit(self, snapshot: str, names: list[str], max_keys: dict | None = None) -> DataFrame:
         """Make a staged snapshot current; returns rows written per table."""
-        rows = [(snapshot, n, self.staged(snapshot, n).count(), (max_keys or {}).get(n))
-                for n in names]
+        rows = [(snapshot, n, self.staged(snapshot, n).count(), (max_keys or {}).get(n),
+                 *self._buckets.get((snapshot, n), (None, None))) for n in names]
         record = self.spark.createDataFrame(rows, COMMIT_SCHEMA)
         record.coalesce(1).write.mode("errorifexists").json(f"{self.root}/commits/{snapshot}")
         return record
 
-    def publish(self, tables: dict[str, DataFrame]) -> DataFrame:
+    def publish(self, tables: dict[str, DataFrame], buckets: dict[str, str] | None = None) -> DataFrame:
         """Stage and commit in one go: each table replaces its earlier version whole."""
-        snapshot = self.stage(tables)
+        snapshot = self.stage(tables, buckets=buckets)
         return self.commit(snapshot, list(tables))
 
     def commits(self) -> DataFrame | None:
@@ -85,19 +118,15 @@ class Warehouse:
         except AnalysisException:
             return None
 
-    def current_snapshot(self, name: str) -> str | None:
+    def table(self, name: str) -> DataFrame | None:
+        """The current version of a table, or None before its first commit."""
         log = self.commits()
         if log is None:
             return None
-        row = log.where(F.col("table_name") == name).agg(F.max("snapshot")).first()
-        return row[0] if row else None
-
-    def table(self, name: str) -> DataFrame | None:
-        """The current version of a table, or None before its first commit."""
-        snapshot = self.current_snapshot(name)
-        if snapshot is None:
+        row = log.where(F.col("table_name") == name).agg(F.max(F.struct("snapshot", "bucket_column", "buckets"))).first()[0]
+        if row is None:
             return None
-        df = self.staged(snapshot, name)
+        df = self._bucketed(row.snapshot, name, row.bucket_column, row.buckets) if row.buckets else self.staged(row.snapshot, name)
         return df.select(*[c for c in df.columns if not c.startswith("_failed_")])
 
 
