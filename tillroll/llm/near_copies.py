@@ -22,6 +22,7 @@ import xxhash
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tillroll.llm.portions import portions
 from tillroll.llm.storage import saved
 from tillroll.llm.words import hashed_letter_words
 from tillroll.operators.graph import bipartite_components
@@ -32,6 +33,7 @@ BANDS, BAND_SIZE = 30, 6  # two texts at the threshold share no bucket once in 9
 STEP = 30  # signature values compared at a time
 TOLERANCE = 1e-5
 BLOCK = 512  # most nodes of a bucket or cluster that meet each other in one piece
+PAIRS_AT_ONCE, LETTERS_AT_ONCE = 30_000, 2_000_000
 SIGNATURES_PER_TASK, TEXTS_PER_TASK = 20_000, 2_000
 
 _made = np.random.default_rng(20240229)
@@ -84,6 +86,12 @@ def least_matches(compared: int, threshold: float = THRESHOLD) -> int:
 
 def probable_pairs(signatures: np.ndarray, left: np.ndarray, right: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """The pairs (``left``, ``right``) of rows whose signatures still allow the threshold."""
+    parts = [_probable(signatures, left[i:i + PAIRS_AT_ONCE], right[i:i + PAIRS_AT_ONCE])
+             for i in range(0, max(1, len(left)), PAIRS_AT_ONCE)]
+    return tuple(map(np.concatenate, zip(*parts)))
+
+
+def _probable(signatures: np.ndarray, left: np.ndarray, right: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     matches = np.zeros(len(left), np.int64)
     for to in range(STEP, signatures.shape[1] + 1, STEP):
         part = signatures[:, to - STEP:to]
@@ -191,7 +199,7 @@ def _verified_links(table: pa.Table) -> pa.Table:
 def _described(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:  # id, text_key, text
         digests, signatures = [], []
-        for runs in run_sets(batch.column(2)):
+        for runs in (runs for texts in portions(batch.column(2), LETTERS_AT_ONCE) for runs in run_sets(texts)):
             digests.append(xxhash.xxh128_digest(runs.tobytes()) if len(runs) else None)
             signatures.append(signature(runs).tobytes())
         yield pa.RecordBatch.from_arrays([batch.column(0), batch.column(1), pa.array(digests, pa.binary()), pa.array(
