@@ -9,8 +9,9 @@ once. Publishing follows write-audit-publish: tables are staged, checked from th
 from __future__ import annotations
 
 import hashlib
+from collections.abc import Callable, Iterable
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -21,7 +22,8 @@ from tillroll.plans import load
 from tillroll.plans.reports import SALE_TIME, with_sale_time
 from tillroll.plans.tables import Retail, as_retail
 from tillroll.schemas import DIMENSION_KEYS, ORDERS, STAR_SCHEMAS, STORES
-from tillroll.session import checkpoint_root
+from tillroll.session import checkpoint_root, scratch_path
+from tillroll.sources.documents import read_documents
 from tillroll.sources.paged import parse_card_pages as parse_pages
 from tillroll.sources.rest import fetch_store_records as fetch_records
 from tillroll.sources.rest import parse_store_body
@@ -314,3 +316,17 @@ def upsert_store_details(spark: SparkSession, source, target: str | None = None)
     return out.select("store_code", "store_number", "address", "longitude", "locality",
                       "staff_numbers", "opening_date", "store_type", "latitude",
                       "country_code", "continent")
+
+
+def cards_from_documents(spark: SparkSession, path: str, decode: Callable[[bytes], Iterable[tuple[int, str]]],
+                         name: Column | None = None, target: str | None = None) -> DataFrame:
+    """Read the card pages of all document files at ``path`` and publish the cards on them.
+
+    Returns every page, and a row with ``readable`` false for each file that ``decode`` can't read.
+    """
+    stored = scratch_path(spark, "card-documents")
+    read_documents(spark, path, decode, name).write.parquet(stored)
+    pages = spark.read.parquet(stored)
+    cards = load.load_cards(pages.where("readable").drop("readable"))
+    Warehouse(spark, target or default_root(spark, "document_cards")).publish({"cards": cards})
+    return pages
