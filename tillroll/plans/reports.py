@@ -646,9 +646,8 @@ def sale_gap_by_year(spark: SparkSession, source, k: int = 5) -> DataFrame:
     """The ``k`` years with the longest mean time between consecutive sales at known stores,
     as hours, minutes, seconds and milliseconds."""
     t = as_retail(spark, source)
-    per = t.orders.groupBy("date_uuid", "store_code").agg(F.count(F.lit(1)).alias("_rows"))
-    per = per.join(t.stores.select("store_code"), "store_code")
-    per = per.groupBy("date_uuid").agg(F.sum("_rows").alias("_w"))
+    known = t.orders.select("date_uuid", "store_code").join(t.stores.select("store_code"), "store_code")
+    per = known.groupBy("date_uuid").agg(F.count(F.lit(1)).alias("_w"))
     timed = (with_sale_time(t.date_times).where(F.col(SALE_TIME).isNotNull())
              .select("date_uuid", "year", SALE_TIME).join(per, "date_uuid"))
     means = _mean_gap_by_year(timed)
