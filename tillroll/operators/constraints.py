@@ -34,5 +34,15 @@ def foreign_key_violations(fact: DataFrame, fact_key: str, dim: DataFrame,
                           F.col(fact_key).cast("string").alias("key_value"), "fact_rows")
 
 
+def not_among(new: DataFrame, known: DataFrame, keys: list[str]) -> DataFrame:
+    """Rows of ``new`` whose ``keys`` (not NULL) aren't in the much larger ``known``.
+
+    ``known`` is first reduced to keys of ``new``, so that a small load is sent to it and it is
+    read in place instead of being shuffled.
+    """
+    found = known.join(new.select(*keys).distinct(), keys, "left_semi").select(*keys)
+    return new.join(found, keys, "left_anti")
+
+
 def union_all(frames: list[DataFrame]) -> DataFrame:
     return reduce(lambda a, b: a.unionByName(b, allowMissingColumns=True), frames)

@@ -87,6 +87,17 @@ class SourceFiles(Retail):
         return self._delivered[name] if name in self._delivered else super().raw(name)
 
 
+class Arrivals(Retail):
+    """Rows of the raw tables that arrived together; a table not named has no new rows."""
+
+    def __init__(self, spark: SparkSession, tables: dict[str, DataFrame]):
+        super().__init__(spark, "")
+        self._tables = tables
+
+    def raw(self, name: str) -> DataFrame:
+        return self._tables[name] if name in self._tables else self.spark.createDataFrame([], RAW_SCHEMAS[name])
+
+
 class PublishedStar(Retail):
     """The star schema as last published to a warehouse, for reports that should not redo the
     loads. Tables are read from the newest committed snapshot. Works with both publishing jobs' table names."""

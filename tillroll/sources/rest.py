@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from tillroll.schemas import RAW_STORE_RESPONSES, STORE_BODY, STORE_BODY_TEXT_FIELDS
+from tillroll.sources.warehouse import Warehouse
 
 
 def fetch_store_pages(spark: SparkSession, store_count: int,
@@ -40,15 +41,75 @@ def fetch_store_pages(spark: SparkSession, store_count: int,
     return ids.mapInPandas(run, RAW_STORE_RESPONSES)
 
 
-def parse_store_body(responses: DataFrame) -> DataFrame:
-    """Adds ``usable`` and the body fields as text (``index`` as bigint) to each call."""
+def ask_each(fetch: Callable[[int, int], tuple | None], partitions: int = 16) -> Callable[[DataFrame], DataFrame]:
+    """A source of answers for ``fetch_missing_stores`` that calls ``fetch(store_number, calls)`` on
+    the executors. ``calls`` counts the answers already stored; ``fetch`` returns ``(http_status,
+    body)``, or None when there is nothing more to ask for, and holds its own endpoint and API key.
+    """
+    def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        for batch in batches:
+            for number, calls in zip(batch["store_number"].tolist(), batch["calls"].tolist()):
+                answer = fetch(number, calls)
+                if answer is not None:
+                    yield pd.DataFrame([(number, answer[0], pd.Timestamp.now(), answer[1])],
+                                       columns=RAW_STORE_RESPONSES.names)
+
+    return lambda stores: stores.repartition(partitions).mapInPandas(run, RAW_STORE_RESPONSES)
+
+
+def fetch_missing_stores(spark: SparkSession, store_numbers: DataFrame, ask: Callable[[DataFrame], DataFrame],
+                         root: str, max_calls: int | None = None) -> DataFrame:
+    """Ask for every store until it gives a usable answer, storing all answers under ``root``.
+
+    ``ask`` gets the stores still missing (``store_number``, and ``calls`` answered so far) and
+    returns their next answers as rows of the call log, none for a store without a further one.
+    Each round of answers is committed whole. A run that stops loses at most the round it was in,
+    and the next run asks only for stores that have no usable answer yet, up to ``max_calls`` each.
+
+    Returns one row per store id: its stored answers (``calls``), and time and body of the usable
+    one, NULL if there was none. NULL ids are left out.
+    """
+    wh = Warehouse(spark, root)
+    ids = store_numbers.select("store_number").where("store_number IS NOT NULL").distinct()
+
+    def progress() -> DataFrame:
+        stored = with_usable(wh.batches("answers", RAW_STORE_RESPONSES))
+        answer = F.when(F.col("usable"), F.struct("fetched_at", "body"))
+        known = stored.groupBy("store_number").agg(F.count(F.lit(1)).alias("calls"), F.max(answer).alias("_answer"))
+        return ids.join(known, "store_number", "left").withColumn("calls", F.coalesce("calls", F.lit(0).cast("bigint")))
+
+    while True:
+        missing = progress().where("_answer IS NULL").select("store_number", "calls")
+        if max_calls is not None:
+            missing = missing.where(F.col("calls") < max_calls)
+        answers = wh.stage({"answers": ask(missing)})
+        if wh.staged(answers, "answers").isEmpty():
+            wh.discard(answers)
+            return progress().select("store_number", "calls", "_answer.fetched_at", "_answer.body")
+        wh.commit(answers, ["answers"])
+
+
+def with_usable(responses: DataFrame) -> DataFrame:
+    """Adds ``usable``, and the fields of the body's one JSON object as ``_b``, to each call."""
     # Inside brackets, a body is a list of just one object or it isn't one JSON object.
     listed = F.from_json(F.concat(F.lit("["), "body", F.lit("]")), T.ArrayType(STORE_BODY))
     r = responses.withColumn("_l", listed).withColumn("_b", F.get("_l", F.lit(0)))
     usable = (F.col("http_status") == 200) & (F.size("_l") == 1) & F.col("_b").isNotNull()
-    return r.select(
-        "store_number", "fetched_at", "http_status",
-        F.coalesce(usable, F.lit(False)).alias("usable"),
+    return r.withColumn("usable", F.coalesce(usable, F.lit(False))).drop("_l")
+
+
+def latest_usable_calls(responses: DataFrame) -> DataFrame:
+    """The newest usable call of each store id, in the layout of the call log."""
+    call = F.struct("http_status", "fetched_at", "body")
+    return (with_usable(responses).where("usable").groupBy("store_number")
+            .agg(F.max_by(call, "fetched_at").alias("_c")).where("_c IS NOT NULL")
+            .select("store_number", "_c.*"))
+
+
+def parse_store_body(responses: DataFrame) -> DataFrame:
+    """Adds ``usable`` and the body fields as text (``index`` as bigint) to each call."""
+    return with_usable(responses).select(
+        "store_number", "fetched_at", "http_status", "usable",
         F.col("_b.index").try_cast("bigint").alias("index"),
         *[F.col(f"_b.{n}").alias(n) for n in STORE_BODY_TEXT_FIELDS],
     )

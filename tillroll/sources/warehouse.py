@@ -24,6 +24,7 @@ COMMIT_SCHEMA = T.StructType([
     T.StructField("max_key", T.LongType()),
     T.StructField("bucket_column", T.StringType()),
     T.StructField("buckets", T.IntegerType()),
+    T.StructField("load_name", T.StringType()),
 ])
 
 
@@ -48,14 +49,14 @@ class Warehouse:
         return f"{self.root}/snapshots/{snapshot}/{name}"
 
     def stage(self, tables: dict[str, DataFrame], divide_by: tuple[str, ...] = (),
-              buckets: dict[str, str] | None = None) -> str:
+              buckets: dict[str, str] | None = None, snapshot: str | None = None) -> str:
         """Write ``tables`` under a new snapshot without making them visible, in folders by the
-        values of the columns ``divide_by``.
+        values of the columns ``divide_by``. ``snapshot`` names one staged here to add them to.
 
         ``buckets`` names tables and the column by which each is dealt into sorted files. Tables dealt
         by a common key join on it without a shuffle.
         """
-        snapshot = new_snapshot_id()
+        snapshot = snapshot or new_snapshot_id()
         self._own.add(snapshot)
         for name, df in tables.items():
             if name in (buckets or {}):
@@ -99,10 +100,12 @@ class Warehouse:
             del self._buckets[own, name]
         self._own.remove(snapshot)
 
-    def commit(self, snapshot: str, names: list[str], max_keys: dict | None = None) -> DataFrame:
-        """Make a staged snapshot current; returns rows written per table."""
+    def commit(self, snapshot: str, names: list[str], max_keys: dict | None = None,
+               load_name: str | None = None) -> DataFrame:
+        """Make a staged snapshot current; returns rows written per table. ``load_name`` is what
+        ``holds_load`` recognises the load by."""
         rows = [(snapshot, n, self.staged(snapshot, n).count(), (max_keys or {}).get(n),
-                 *self._buckets.get((snapshot, n), (None, None))) for n in names]
+                 *self._buckets.get((snapshot, n), (None, None)), load_name) for n in names]
         record = self.spark.createDataFrame(rows, COMMIT_SCHEMA)
         record.coalesce(1).write.mode("errorifexists").json(f"{self.root}/commits/{snapshot}")
         return record
@@ -118,6 +121,20 @@ class Warehouse:
         except AnalysisException:
             return None
 
+    def holds_load(self, load_name: str) -> bool:
+        log = self.commits()
+        return log is not None and not log.where(F.col("load_name") == load_name).isEmpty()
+
+    def batches(self, name: str, schema: T.StructType) -> DataFrame:
+        """All committed versions of a table together, for tables that grow by one batch a load.
+        ``_snapshot`` tells them apart and sorts by time."""
+        log = self.commits()
+        found = [] if log is None else log.where(F.col("table_name") == name).select("snapshot").distinct().collect()
+        if not found:
+            return self.spark.createDataFrame([], schema).withColumn("_snapshot", F.lit(None).cast("string"))
+        rows = self.spark.read.schema(schema).parquet(*[self._data(r.snapshot, name) for r in found])
+        return rows.withColumn("_snapshot", F.regexp_extract("_metadata.file_path", "/snapshots/([^/]+)/", 1))
+
     def table(self, name: str) -> DataFrame | None:
         """The current version of a table, or None before its first commit."""
         log = self.commits()
