@@ -105,15 +105,8 @@ def test_text_helpers(spark):
 
 
 def test_frame_operators(spark):
-    from tillroll.operators.frames import (delete_where, drop_columns, drop_leading_column,
-                                           replace_where)
-    df = spark.createDataFrame([(1, "N/A", 2.0), (2, "5", None), (3, None, 1.0)],
-                               "i long, lat string, w double")
+    from tillroll.operators.frames import drop_columns
+    df = spark.createDataFrame([(1, "N/A", 2.0)], "i long, lat string, w double")
     with pytest.raises(ValueError):
         drop_columns(df, ["lat", "nope"])
     assert drop_columns(df, ["lat"]).columns == ["i", "w"]
-    assert drop_leading_column(df).columns == ["lat", "w"]
-    fixed = replace_where(df, "lat", F.col("lat") == "N/A", None).orderBy("i").collect()
-    assert [r.lat for r in fixed] == [None, "5", None]
-    kept = delete_where(df, F.col("w") < 1.5).orderBy("i").collect()
-    assert [r.i for r in kept] == [1, 2]

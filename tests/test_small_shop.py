@@ -11,8 +11,10 @@ from tillroll.functions import fold_for_matching, rounded_ratio, share_in_whole_
 from tillroll.operators.ordering import dense_row_index, previous_value, running_total
 from tillroll.plans import marts, reports, review, star
 from tillroll.plans.tables import Retail, SourceFiles
+from tillroll.schemas import STAR_SCHEMAS
 from tillroll.sources.files import read_products_csv, write_products_csv
 from tillroll.sources.rest import fetch_store_records
+from tillroll.sources.warehouse import Warehouse
 from tillroll.streaming import jobs
 
 T1, T3 = "2020-01-10 10:00:00", "2021-01-05 09:00:00"
@@ -49,6 +51,24 @@ REPORTS = {
     "store_sales_concentration": ["BB-1 1 30.00 20.00 45.45 45.45", "WEB-1 1 20.00 20.00 30.30 75.76",
                                   "AA-1 2 16.00 40.00 24.24 100.00", "ZZ-1 1 None 20.00 None 100.00"],
     "weekly_store_revenue": ["WEB-1 2020 2 1 20.00", "AA-1 2020 2 2 6.00", "AA-1 2020 7 1 10.00", "BB-1 2021 1 1 30.00"],
+    "revenue_by_store": ["WEB-1 1 2 20.00", "AA-1 3 3 16.00", "BB-1 1 3 30.00", "ZZ-1 1 None None"],
+    "revenue_by_continent": ["Europe 5 3 66.00"],
+    "revenue_by_opening_year": ["2001 3 5 66.00"],
+    "revenue_per_staff": ["0 WEB-1 Web Portal GB 5 20.00 4.00", "1 AA-1 Local DE 10 16.00 1.60", "2 BB-1 Super Store DE 20 30.00 1.50"],
+    "removed_product_sales": ["P2 pot 1 1 2.50"],
+    "sales_by_store_type_and_year": ["Web Portal 2020 1 20.00", "Local 2020 3 16.00", "Super Store 2021 1 30.00"],
+    "sales_by_time_period": ["Morning 4 56.00", "Afternoon 1 10.00"],
+    "sales_by_weekday": ["5 3 26.00", "1 1 10.00", "2 1 30.00"],
+    "daily_revenue": ["2020-01-10 3 4 26.00", "2020-02-10 1 1 10.00", "2021-01-05 1 3 30.00"],
+    "sales_by_web_code": ["1 2 Web", "4 5 Offline"],
+    "column_value_sets": ["Europe 3"],
+    "user_join_cohorts": ["2019 2020 1 4 36.00", "2019 2021 1 1 30.00"],
+    "user_age_bands": ["25_34 5 66.00"],
+}
+CHECKS = {
+    "check_primary_keys": ["products P2 2"],
+    "check_foreign_keys": [f"date_uuid {uuid(99)} 1", "store_code ZZ-1 1"],
+    "orphan_fact_keys": ["product_code None", "store_code ZZ-1"],
 }
 ORDERED = {"stores_by_country", "top_localities", "staff_by_country", "top_sales_months", "sales_by_store_type",
            "top_year_months", "country_store_sales", "sale_gap_by_year", "date_gap_by_year", "top_users_by_revenue"}
@@ -69,6 +89,31 @@ def test_report(spark, shop, name):
     assert got == want if name in ORDERED else sorted(got) == sorted(want)
 
 
+@pytest.mark.parametrize("name", CHECKS)
+def test_key_check(spark, shop, name):
+    assert sorted(lines(getattr(star, name)(spark, shop))) == CHECKS[name]
+
+
+def test_sales_beside_their_products(spark, shop):
+    found = reports.product_drilldown(spark, shop).select("store_code", "product_quantity", "dp_product_name", "dp_product_price", "dp_weight_class")
+    assert sorted(lines(found)) == [
+        "AA-1 1  tea  10.00 Light", "AA-1 1 pot 2.50 Light", "AA-1 1 pot, big 3.50 Heavy", "BB-1 3  tea  10.00 Light",
+        "WEB-1 2  tea  10.00 Light", "ZZ-1 None None None None"]
+    assert reports.product_drilldown(spark, shop, "P2").count() == 2
+
+
+def test_unreadable_weights_and_card_spellings(spark, shop):
+    # Made up for the test: the first product's weight is no weight, and a card is printed a second time.
+    t = Retail(spark, shop)
+    page = [("cards", 2, "4000000000001\t12/31\tVisa\t2020-01-10")]
+    changed = {"product_rows": t.raw("product_rows").withColumn("weight", F.when(F.col("index") > 1, F.col("weight")).otherwise("some")),
+               "card_pages": t.raw("card_pages").union(spark.createDataFrame(page, "a string, b int, c string"))}
+    t.raw = lambda name: changed[name]
+    assert sorted(r["index"] for r in reports.drop_weightless_products(spark, t).collect()) == [2, 3]
+    clash = reports.card_spelling_clashes(spark, t).collect()
+    assert [(r.card_number, r.copies, r.spellings) for r in clash] == [("4000000000001", 2, 2)]
+
+
 def test_lookup_and_preview(spark, shop):
     assert [r["index"] for r in reports.lookup_rows(spark, shop, value="P1").collect()] == [1]
     assert reports.lookup_rows(spark, shop).count() == reports.lookup_rows(spark, shop, value="p1").count() == 0
@@ -114,6 +159,16 @@ def test_loads_can_be_repeated(spark, shop, sf001):
     assert drops.where("table_name = 'date_times' AND rule != 'duplicate'").head().dropped_rows == 1
 
 
+def test_typed_tables(spark, shop, tmp_path):
+    failed = star.conform_star(spark, shop, str(tmp_path)).where("failed_casts > 0")
+    typed = {name: Warehouse(spark, str(tmp_path)).table(name) for name in star.TABLE_ORDER}
+    assert lines(failed) == []
+    assert {n: df.count() for n, df in typed.items()} == {
+        "orders": 5, "users": 2, "cards": 2, "stores": 3, "products": 3, "date_times": 3}
+    assert all([(f.name, f.dataType) for f in df.schema] == [(f.name, f.dataType) for f in STAR_SCHEMAS[n]]
+               for n, df in typed.items())
+
+
 def test_rejected_load_leaves_nothing(spark, shop, tmp_path):
     assert not star.etl_star(spark, shop, str(tmp_path / "wh")).head().published
     assert not list((tmp_path / "wh").rglob("*.parquet"))

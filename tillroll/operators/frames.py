@@ -1,9 +1,8 @@
-"""Small table operators with stricter or NULL-aware semantics than their Spark defaults."""
+"""Table operators that are stricter than their Spark defaults."""
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
-from pyspark.sql import functions as F
+from pyspark.sql import DataFrame
 
 
 def drop_columns(df: DataFrame, names) -> DataFrame:
@@ -12,20 +11,3 @@ def drop_columns(df: DataFrame, names) -> DataFrame:
     if missing:
         raise ValueError(f"columns not found: {missing}")
     return df.drop(*names)
-
-
-def drop_leading_column(df: DataFrame) -> DataFrame:
-    """Drop the first column by position, such as an exported row label."""
-    return df.select(*df.columns[1:])
-
-
-def replace_where(df: DataFrame, column: str, condition: Column, value) -> DataFrame:
-    """Set ``column`` to ``value`` on rows where ``condition`` holds; NULL conditions keep it."""
-    target = value if isinstance(value, Column) else F.lit(value)
-    return df.withColumn(column, F.when(F.coalesce(condition, F.lit(False)), target)
-                         .otherwise(F.col(column)))
-
-
-def delete_where(df: DataFrame, condition: Column) -> DataFrame:
-    """Remove rows where ``condition`` is true; rows where it is NULL stay, as in SQL DELETE."""
-    return df.where(~F.coalesce(condition, F.lit(False)))

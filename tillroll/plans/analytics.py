@@ -162,10 +162,8 @@ def daily_sales_anomalies(spark: SparkSession, source, threshold: float = 3.0) -
     t = as_retail(spark, source)
     dates = with_sale_time(t.date_times).select("date_uuid", "sale_date").where(
         F.col("sale_date").isNotNull())
-    per = (t.orders.where(F.col("store_code").isNotNull()).groupBy("store_code", "date_uuid")
-           .agg(F.count(F.lit(1)).alias("_c")))
-    daily = per.join(dates, "date_uuid").groupBy("store_code", "sale_date").agg(
-        F.sum("_c").alias("sales"))
+    timed = t.orders.where(F.col("store_code").isNotNull()).join(dates, "date_uuid")
+    daily = timed.groupBy("store_code", "sale_date").agg(F.count(F.lit(1)).alias("sales"))
     stats = daily.groupBy("store_code").agg(
         F.min("sale_date").alias("_first"), F.max("sale_date").alias("_last"),
         F.sum("sales").cast("decimal(38,0)").alias("_s"),

@@ -213,11 +213,6 @@ def load_products(product_rows: DataFrame) -> DataFrame:
     return without_flags(products_with_flags(product_rows), PRODUCTS)
 
 
-def drop_weightless_products(products: DataFrame) -> DataFrame:
-    """Products whose weight could be read; rows with a NULL weight are removed."""
-    return products.where(F.col("weight").isNotNull())
-
-
 # -- date-times -----------------------------------------------------------------------------
 
 def date_times_with_flags(date_records: DataFrame) -> DataFrame:

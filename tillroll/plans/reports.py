@@ -493,20 +493,19 @@ def top_users_by_revenue(spark: SparkSession, source, k: int = 20) -> DataFrame:
 
 
 def _timed_user_sales(t: Retail) -> DataFrame:
-    """Partial measures per user and valid sale time; NULL users left out."""
+    """Sales with a user and a valid sale time."""
     dates = with_sale_time(t.date_times).select("date_uuid", SALE_TIME, "sale_date").where(
         F.col(SALE_TIME).isNotNull())
-    timed = t.orders.where(F.col("user_uuid").isNotNull()).join(dates, "date_uuid")
-    return priced_measures(timed, t.products, ["user_uuid", SALE_TIME, "sale_date"])
+    return t.orders.where(F.col("user_uuid").isNotNull()).join(dates, "date_uuid")
 
 
 def user_join_cohorts(spark: SparkSession, source) -> DataFrame:
     """Per join year and sale year: active buyers, sales and revenue."""
     t = as_retail(spark, source)
     users = t.users.groupBy("user_uuid").agg(F.min("join_date").alias("join_date"))
-    j = _timed_user_sales(t).join(users, "user_uuid").withColumns({
-        "join_year": F.year("join_date").cast("int"),
-        "sale_year": F.year(SALE_TIME).cast("int")})
+    timed = _timed_user_sales(t).withColumn("sale_year", F.year(SALE_TIME).cast("int"))
+    per = priced_measures(timed, t.products, ["user_uuid", "sale_year"])
+    j = per.join(users, "user_uuid").withColumn("join_year", F.year("join_date").cast("int"))
     out = rollup(j, ["join_year", "sale_year"], units=None,
                  extra=[F.countDistinct("user_uuid").alias("active_users")])
     return out.select("join_year", "sale_year", "active_users", "number_of_sales", "revenue")
@@ -529,7 +528,7 @@ def user_age_bands(spark: SparkSession, source) -> DataFrame:
     for bound, label in AGE_BANDS:
         band = band.when(age < bound, F.lit(label))
     band = F.when(age.isNotNull(), band.otherwise(F.lit("65_plus")))
-    return rollup(j.withColumn("age_band", band), ["age_band"], units=None)
+    return rollup(priced_measures(j.withColumn("age_band", band), t.products, ["age_band"]), ["age_band"], units=None)
 
 
 def cross_border_sales(spark: SparkSession, source) -> DataFrame:
@@ -549,12 +548,8 @@ def repeat_purchase_gaps(spark: SparkSession, source) -> DataFrame:
     only a per-user aggregate, not a sort of each user's history.
     """
     t = as_retail(spark, source)
-    per = t.orders.where(F.col("user_uuid").isNotNull()).groupBy("user_uuid", "date_uuid").agg(
-        F.count(F.lit(1)).alias("_rows"))
-    dates = with_sale_time(t.date_times).select("date_uuid", SALE_TIME).where(
-        F.col(SALE_TIME).isNotNull())
-    j = per.join(dates, "date_uuid").groupBy("user_uuid").agg(
-        F.sum("_rows").cast("bigint").alias("purchases"),
+    j = _timed_user_sales(t).groupBy("user_uuid").agg(
+        F.count(F.lit(1)).alias("purchases"),
         F.min(SALE_TIME).alias("first_sale"), F.max(SALE_TIME).alias("last_sale"))
     j = j.where(F.col("purchases") >= 2)
     gap = F.floor(micros_between(F.col("last_sale"), F.col("first_sale"))
@@ -566,12 +561,7 @@ def repeat_purchase_gaps(spark: SparkSession, source) -> DataFrame:
 def new_vs_returning_users(spark: SparkSession, source) -> DataFrame:
     """Per sale year: buyers whose first purchase falls in it, and buyers seen in earlier years."""
     t = as_retail(spark, source)
-    dates = with_sale_time(t.date_times).select("date_uuid", SALE_TIME).where(
-        F.col(SALE_TIME).isNotNull())
-    visits = (t.orders.where(F.col("user_uuid").isNotNull()).select("user_uuid", "date_uuid")
-              .distinct().join(dates, "date_uuid"))
-    user_years = visits.groupBy("user_uuid", F.year(SALE_TIME).cast("int").alias("year")).agg(
-        F.min(SALE_TIME).alias("_first_in_year"))
+    user_years = _timed_user_sales(t).select("user_uuid", F.year(SALE_TIME).cast("int").alias("year")).distinct()
     first = user_years.groupBy("user_uuid").agg(F.min("year").alias("_first_year"))
     flagged = user_years.join(first, "user_uuid")
     return flagged.groupBy("year").agg(

@@ -56,13 +56,12 @@ def source_root(spark: SparkSession, name: str, t: Retail) -> str:
     return default_root(spark, f"{name}/{tag}")
 
 
-def flagged_tables(t: Retail, numbered: bool = True) -> dict[str, DataFrame]:
-    """The six load outputs with their ``_failed_<column>`` conversion flags. Card rows have their
-    ``index`` only when ``numbered``."""
+def flagged_tables(t: Retail) -> dict[str, DataFrame]:
+    """The six load outputs with their ``_failed_<column>`` conversion flags."""
     return {
         "orders": load.orders_with_flags(t.raw("order_rows")),
         "users": load.users_with_flags(t.raw("user_rows")),
-        "cards": load.cards_with_flags(t.raw("card_pages"), numbered),
+        "cards": load.cards_with_flags(t.raw("card_pages")),
         "stores": load.stores_with_flags(t.raw("store_responses")),
         "products": load.products_with_flags(t.raw("product_rows")),
         "date_times": load.date_times_with_flags(t.raw("date_records")),
@@ -195,11 +194,14 @@ def failed_cast_counts(tables: dict[str, DataFrame]) -> DataFrame:
     return union_all(parts)
 
 
-def conform_star(spark: SparkSession, source) -> DataFrame:
-    """Type the six tables and count, per column, values that failed their conversion."""
+def conform_star(spark: SparkSession, source, target: str | None = None) -> DataFrame:
+    """Publish the six typed tables under ``target`` (by default a folder of the source's own) and
+    count, per column, values that failed their conversion."""
     t = as_retail(spark, source)
-    tables = flagged_tables(t, numbered=False)
-    return failed_cast_counts(tables)
+    wh = Warehouse(spark, target or source_root(spark, "typed_tables", t))
+    snapshot = wh.stage(flagged_tables(t))
+    wh.commit(snapshot, list(TABLE_ORDER))
+    return failed_cast_counts({name: wh.staged(snapshot, name) for name in TABLE_ORDER})
 
 
 def etl_star(spark: SparkSession, source, warehouse: str | None = None,
