@@ -3,7 +3,7 @@
     python -m tillroll top_sales_months /data/retail/2024-03-04 --param k=10 --show 20
     python -m tillroll daily_revenue /data/retail/2024-03-04 --output /data/out/daily_revenue
 
-Jobs are looked up by name in the reports, star, analytics, review and streaming modules.
+Jobs are looked up by name in the modules of reports, marts, checks, profiles and streams.
 """
 
 from __future__ import annotations
@@ -11,11 +11,11 @@ from __future__ import annotations
 import argparse
 import ast
 
-from tillroll.plans import analytics, marts, reports, review, star
+from tillroll.plans import analytics, baskets, marts, profile, reports, review, star
 from tillroll.session import build_session
 from tillroll.streaming import jobs as streaming
 
-MODULES = (reports, marts, analytics, review, star, streaming)
+MODULES = (reports, marts, baskets, analytics, review, profile, star, streaming)
 
 
 def find_job(name: str):
@@ -41,7 +41,7 @@ def main(argv=None) -> None:
     parser.add_argument("job")
     parser.add_argument("source_dir")
     parser.add_argument("--param", action="append", default=[], help="name=value")
-    parser.add_argument("--output", help="write the result here as Parquet (replacing it)")
+    parser.add_argument("--output", help="write the result as Parquet to this new folder")
     parser.add_argument("--show", type=int, default=20, help="rows to print without --output")
     parser.add_argument("--master", help="Spark master, e.g. local[8]")
     args = parser.parse_args(argv)
@@ -49,7 +49,7 @@ def main(argv=None) -> None:
     params = dict(parse_param(p) for p in args.param)
     df = find_job(args.job)(spark, args.source_dir, **params)
     if args.output:
-        df.write.mode("overwrite").parquet(args.output)
+        df.write.parquet(args.output)
     else:
         df.show(args.show, truncate=False)
 
