@@ -6,6 +6,7 @@ from pyspark.sql import functions as F
 
 from tillroll import functions as X
 from tillroll.functions.dates import instant_as_ntz, ntz_as_instant
+from tillroll.functions.keys import uuid_bytes
 
 
 def one_col(spark, values, expr, dtype="string"):
@@ -26,6 +27,12 @@ def test_canonical_uuid(spark):
     assert got == ["abcdef01-2345-6789-abcd-ef0123456789"] * 2 + [None, None, None]
 
 
+def test_uuid_bytes_lead_back(spark):
+    uuid = "abcdef01-2345-6789-abcd-ef0123456789"
+    assert one_col(spark, [uuid, None], uuid_bytes) == [bytes.fromhex(uuid.replace("-", "")), None]
+    assert one_col(spark, [uuid, None], lambda c: X.canonical_uuid(F.hex(uuid_bytes(c)))) == [uuid, None]
+
+
 def test_mixed_dates(spark):
     values = ["2001-03-04", "2001/03/04", "2001 March 04", "March 2001 04", "4 March 2001",
               "March 4, 2001", "03/04/2001", "2001-03-04 10:20:30"]

@@ -78,6 +78,19 @@ def test_checked_sales_in_any_division(spark, odd_dir, tmp_path, monkeypatch, se
     assert None in want.values() and len(set(want.values())) > 2
 
 
+def test_a_load_joins_its_sales_once(spark, tmp_path, monkeypatch):
+    """Accepted and held sales are both written from checked rows, not checked for each of the two tables."""
+    plans, stage = {}, Warehouse.stage
+
+    def noted(self, tables, **more):
+        plans.update({name: df._jdf.queryExecution().optimizedPlan().toString() for name, df in tables.items()})
+        return stage(self, tables, **more)
+
+    monkeypatch.setattr(Warehouse, "stage", noted)
+    upkeep.load_checked_sales(spark, frames(spark, small_shop.TABLES), str(tmp_path), "a")
+    assert "Join" in plans["recalled_stores"] and not any("Join" in plans[name] for name in ("accepted", "held"))
+
+
 def full_summary(t):
     sales = t.orders.join(t.date_times, "date_uuid", "left").join(t.products, "product_code", "left")
     return sales.groupBy("year", "month", "store_code").agg(

@@ -24,6 +24,11 @@ def canonical_uuid(c: Column) -> Column:
     return F.when(all_hex, grouped)
 
 
+def uuid_bytes(c: Column) -> Column:
+    """The 16 bytes of a canonical uuid, less than half its text; ``canonical_uuid(F.hex(...))`` leads back."""
+    return F.unhex(F.translate(c, "-", ""))
+
+
 def to_smallint(c: Column) -> Column:
     """An integer column as smallint; NULL when outside -32768..32767."""
     return F.when(c.between(-32768, 32767), c.cast("smallint"))

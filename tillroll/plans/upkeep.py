@@ -8,10 +8,11 @@ One load runs at a time. Earlier rows are read in their narrowest form, never lo
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from tillroll.functions.keys import canonical_uuid, uuid_bytes
 from tillroll.operators.constraints import not_among, union_all
 from tillroll.plans import load
 from tillroll.plans.star import INCREMENTAL_ORDERS, orders_with_level
@@ -37,6 +38,22 @@ STORE_CODES = T.StructType([T.StructField("store_code", T.StringType())])
 HELD = T.StructType([*INCREMENTAL_ORDERS.fields, T.StructField("missing_keys", T.StringType())])
 
 
+def _key_bytes(key_name: Column, value: Column) -> Column:
+    """Key values as bytes, which are shorter to send: most of a sale is its keys."""
+    return F.when(key_name.endswith("_uuid"), uuid_bytes(value)).otherwise(value.cast("binary"))
+
+
+def _key_text(key: str) -> Column:
+    return canonical_uuid(F.hex(key)) if key.endswith("_uuid") else F.col(key).cast("string")
+
+
+def _written(df: DataFrame, purpose: str) -> DataFrame:
+    """``df`` worked out once, for several readers."""
+    path = scratch_path(df.sparkSession, purpose)
+    df.write.parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)
+
+
 def accepted_sales(wh: Warehouse) -> DataFrame:
     """Sales whose keys are all known, NULL keys aside, with their ``level_0``.
 
@@ -64,7 +81,7 @@ def load_checked_sales(spark: SparkSession, arrived: dict[str, DataFrame], root:
     Only new sales, held sales and sales of stores that disappeared are checked. Keys of users,
     cards, products and times only ever increase, so each load adds its own to those known. A
     store's newer answer can change its code, so the newest answer of each store is kept and the
-    codes are worked out again.
+    codes are worked out again. Of a held sale, only missing keys and the store code are looked up.
     """
     wh = Warehouse(spark, root)
     if wh.holds_load(load_name):
@@ -85,21 +102,26 @@ def load_checked_sales(spark: SparkSession, arrived: dict[str, DataFrame], root:
         for key, df in (("date_uuid", t.date_times), ("user_uuid", t.users), ("card_number", t.card_rows),
                         ("product_code", t.products))]))
 
-    unchecked = [orders_with_level(t.raw("order_rows")), held_sales(wh).drop("missing_keys")]
+    unchecked = [orders_with_level(t.raw("order_rows")).withColumn("_doubtful", F.lit(",".join(FACT_KEYS))),
+                 held_sales(wh).withColumnRenamed("missing_keys", "_doubtful")]
     if not gone.isEmpty():
-        unchecked.append(accepted_sales(wh).join(gone, "store_code", "left_semi"))
-    sales = union_all(unchecked)
-    keys = F.array(*[F.struct(F.lit(k).alias("key_name"), F.col(k).alias("key_value")) for k in FACT_KEYS])
+        recalled = accepted_sales(wh).join(gone, "store_code", "left_semi")
+        unchecked.append(recalled.withColumn("_doubtful", F.lit("store_code")))
+    sales = union_all(unchecked).withColumns({k: _key_bytes(F.lit(k), F.col(k)) for k in FACT_KEYS})
+    doubtful = lambda k: F.lit(k == "store_code") | (F.find_in_set(F.lit(k), "_doubtful") > 0)
+    keys = F.array(*[F.struct(F.lit(k).alias("key_name"), F.when(doubtful(k), F.col(k)).alias("key_value")) for k in FACT_KEYS])
     wanted = sales.select(F.inline(keys)).where("key_value IS NOT NULL").distinct()
     known = union_all([wh.batches("known_keys", KNOWN_KEYS).drop("_snapshot"), new_keys,
                        codes.select(F.lit("store_code").alias("key_name"), F.col("store_code").alias("key_value"))])
-    path = scratch_path(spark, "missing-keys")
-    not_among(wanted, known, KNOWN_KEYS.names).write.parquet(path)
-    missing = spark.read.schema(KNOWN_KEYS).parquet(path)
+    known = known.withColumn("key_value", _key_bytes(F.col("key_name"), F.col("key_value")))
+    missing = _written(not_among(wanted, known, KNOWN_KEYS.names), "missing-keys")
+    sales = sales.drop("_doubtful")
     for key in FACT_KEYS:
         of_key = missing.where(F.col("key_name") == key)
-        sales = sales.join(of_key.select(F.col("key_value").alias(key), F.col("key_name").alias(f"_no_{key}")), key, "left")
-    sales = sales.withColumn("missing_keys", F.nullif(F.concat_ws(",", *[f"_no_{k}" for k in FACT_KEYS]), F.lit("")))
+        sales = sales.join(of_key.select(F.col("key_value").alias(key), F.lit(True).alias(f"_no_{key}")), key, "left")
+    names = F.concat_ws(",", *[F.when(F.col(f"_no_{k}"), F.lit(k)) for k in FACT_KEYS])
+    sales = sales.select("level_0", *FACT_KEYS, "product_quantity", F.nullif(names, F.lit("")).alias("missing_keys"))
+    sales = _written(sales, "sales-with-missing-keys").withColumns({k: _key_text(k) for k in FACT_KEYS})
     stage("accepted", sales.where("missing_keys IS NULL").select(*INCREMENTAL_ORDERS.names))
     stage("held", sales.where("missing_keys IS NOT NULL").select(*HELD.names))
     wh.commit(snapshot, ["store_calls", "store_codes", "recalled_stores", "known_keys", "accepted", "held"],
