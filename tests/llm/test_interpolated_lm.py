@@ -3,8 +3,11 @@
 import math
 import random
 import re
+import tracemalloc
 from collections import Counter
 
+import numpy as np
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
@@ -57,6 +60,20 @@ def test_blocks_and_buckets_do_not_matter(spark, texts, monkeypatch):
         assert a == pytest.approx(b, rel=1e-9)
 
 
+def test_memory_of_a_bucket_stays_near_its_entries():
+    """Adding up a million entries takes less than 60 bytes each, answers of 16 bytes included."""
+    keys = [np.sort(np.random.default_rng(i).integers(0, 2**60, 25_000, np.uint64)) for i in range(40)]
+    requests = pa.table({
+        "kind": [lm.PAIR] * 40, "bucket": [0] * 40, "block": range(40), "use": [lm.COUNTED, lm.DELETED] * 20,
+        "keys": [lm.to_bytes(np.diff(k, prepend=np.uint64(0))) for k in keys],
+        "counts": [lm.to_bytes(np.ones(len(k), np.uint32)) for k in keys]})
+    tracemalloc.start()
+    answers = lm._added_up(requests)
+    peak = tracemalloc.get_traced_memory()[1]
+    tracemalloc.stop()
+    assert sum(answers["tokens"].to_pylist()) == 1_000_000 and peak < 60_000_000
+
+
 def test_nothing_learned_and_nothing_to_score(spark, texts):
     for row in scored(spark, texts[:5], F.lit(False)):
         assert row[2:5] == (0, 0, 0.0)

@@ -17,7 +17,6 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-import pyarrow.compute as pc
 from pyspark import TaskContext
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -26,8 +25,9 @@ from tillroll.llm.storage import saved
 from tillroll.llm.words import END, hashed_words
 
 BLOCK_TOKENS = 1_000_000
-ENTRIES_AT_ONCE = 1_000_000
+ENTRIES_AT_ONCE = 250_000
 TEXTS_AT_ONCE = 500
+BUCKETS_PER_PARTITION = 3  # a task holds one bucket at a time
 DELETED_SHARE = 10  # one in so many training texts only serves to learn the weights
 COUNTED, DELETED, OTHER = 0, 1, 2  # what a text is used for
 WORD, PAIR = 1, 2
@@ -53,11 +53,11 @@ def _blocks(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         nonlocal number
         number += 1
         tokens, sizes, ids = (np.concatenate(x) for x in zip(*open_[use]))
+        open_[use], held[use] = [], 0
         words, codes, counts = np.unique(tokens, return_inverse=True, return_counts=True)
         by_count = np.argsort(-counts, kind="stable")
         rank = np.empty(len(words), np.uint32)
         rank[by_count] = np.arange(len(words), dtype=np.uint32)
-        open_[use], held[use] = [], 0
         return pa.RecordBatch.from_arrays([
             pa.array([number], pa.int64()), pa.array([use], pa.int32()),
             pa.array([ids.tolist()], pa.list_(pa.int64())), pa.array([sizes.tolist()], pa.list_(pa.int64())),
@@ -119,17 +119,21 @@ class CountedBlock(Block):
     def __init__(self, block: pa.Table):
         super().__init__(block["words"][0].as_py(), block["codes"][0].as_py())
         pairs, self.pair_of, self.pair_counts = np.unique(self.pairs(), return_inverse=True, return_counts=True)
-        self.first, self.second = np.divmod(pairs, np.uint64(len(self.words)))
+        self.first, self.second = (x.astype(np.uint32) for x in np.divmod(pairs, np.uint64(len(self.words))))
         self.order = {WORD: np.argsort(self.words), PAIR: np.argsort(self.pair_keys(pairs))}
 
     def totals(self, answers: pa.Table) -> dict[tuple[int, int], np.ndarray]:
         """Corpus counts for (kind, use), in the order of this block's words or pairs."""
-        answers, out = answers.sort_by("bucket"), {}
-        for kind in (WORD, PAIR):
-            mine = answers.filter(pc.equal(answers["kind"], kind))
+        out, kinds, by_bucket = {}, answers["kind"].to_numpy(), np.argsort(answers["bucket"].to_numpy())
+        for kind, order in self.order.items():
+            mine = by_bucket[kinds[by_bucket] == kind].tolist()
             for use, name in ((COUNTED, "counted"), (DELETED, "deleted")):
-                found = out[kind, use] = np.empty(len(self.order[kind]), np.int64)
-                found[self.order[kind]] = np.concatenate([from_bytes(b, np.int64) for b in mine[name].to_pylist()])
+                found, at = np.empty(len(order), np.int64), 0
+                for i in mine:
+                    part = from_bytes(answers[name][i].as_buffer(), np.int64)
+                    found[order[at:at + len(part)]] = part
+                    at += len(part)
+                out[kind, use] = found
         return out
 
 
@@ -186,10 +190,11 @@ def _added_up(requests: pa.Table) -> pa.Table:
             for answer, i, j, end in zip(answers[u], a, b, ends):
                 answer[i:j] = found[end - (j - i):end]
     once = np.arange(len(keys)) == 0
+    del keys, counts  # answers take as much again while they are packed
+    packed = {u: pa.array(map(to_bytes, answers.pop(u)), pa.binary()) for u in (COUNTED, DELETED)}
     return pa.table({
         "kind": requests["kind"], "bucket": requests["bucket"], "block": requests["block"],
-        "counted": pa.array(map(to_bytes, answers[COUNTED]), pa.binary()),
-        "deleted": pa.array(map(to_bytes, answers[DELETED]), pa.binary()),
+        "counted": packed[COUNTED], "deleted": packed[DELETED],
         "known": pa.array(once * n_known), "tokens": pa.array(once * tokens)})
 
 
@@ -236,8 +241,8 @@ def score_texts(docs: DataFrame, learns: Column, id_col: str = "doc_id", text_co
     blocks = saved(docs.select(id_col, text_col, use.alias("use")).mapInArrow(
         _blocks, "block long, use int, ids array<long>, sizes array<long>, words binary, "
                  "codes binary"), "text-blocks")
-    # As many buckets as other shuffles have partitions: rows sent then grow with the text, not its square.
-    buckets = int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    # In step with the partitions of other shuffles: rows sent then grow with the text, not its square.
+    buckets = BUCKETS_PER_PARTITION * int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     answers = saved(
         blocks.select("block", "use", "words", "codes").mapInArrow(
             _requests(buckets), "kind int, bucket long, block long, use int, keys binary, counts binary")
@@ -256,8 +261,13 @@ def score_texts(docs: DataFrame, learns: Column, id_col: str = "doc_id", text_co
         # Chances are rounded to an eighth of a power of two, so that few cells remain.
         rounded = [np.where(n > 0, np.rint(8 * np.log2(np.maximum(n, 1) / np.maximum(of, 1))), -9999)
                    for n, of in ((both, seen), (word, tokens))]
-        cells, of = np.unique(np.column_stack([_level(seen), *rounded]).astype(np.int64), axis=0, return_inverse=True)
-        return pa.table([*map(pa.array, cells.T.copy()), pa.array(np.bincount(of.ravel(), here.pair_counts))],
+        # The three numbers of a cell share one, as sorting rows would take several times the memory.
+        coded = _level(seen).astype(np.int64)
+        for number in rounded:
+            coded = (coded << 16) + number.astype(np.int64) + 2**15
+        cells, of = np.unique(coded, return_inverse=True)
+        numbers = cells >> 32, (cells >> 16) % 2**16 - 2**15, cells % 2**16 - 2**15
+        return pa.table([*map(pa.array, numbers), pa.array(np.bincount(of, here.pair_counts))],
                         names=["level", "pair", "word", "n"])
 
     deleted = blocks.where(F.col("use") == DELETED).select("block", "words", "codes")
